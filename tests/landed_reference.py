@@ -1,0 +1,74 @@
+"""Plain-Python statements of the landing rules, used to check the Spark jobs.
+
+They read the landed tables with pandas and decode each body with ``json``,
+one landing at a time; small inputs only.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import math
+import re
+
+import pandas as pd
+
+ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$")
+MEASURES = [("temperature", "temperature"), ("windSpeed", "wind_speed"),
+            ("relativeHumidity", "humidity")]
+
+
+def distinct(path: str) -> pd.DataFrame:
+    return pd.read_parquet(path).drop_duplicates("fetch_id")
+
+
+def as_object(body: str):
+    """The decoded body when it is one JSON object, else None."""
+    try:
+        v = json.loads(body, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+    except (ValueError, RecursionError):
+        return None
+    return v if isinstance(v, dict) else None
+
+
+def parse_instant(text):
+    if not isinstance(text, str) or not ISO.match(text):
+        return None
+    try:
+        t = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    except ValueError:
+        return None
+    return t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def is_number(v) -> bool:
+    return isinstance(v, (int, float)) and not isinstance(v, bool)
+
+
+def measure(props: dict, name: str):
+    """(raw, missing, bad) for one measurement object."""
+    obj = props.get(name)
+    value = obj.get("value") if isinstance(obj, dict) else None
+    if value is None:
+        return None, True, False
+    if is_number(value) and not (isinstance(value, float) and math.isnan(value)):
+        return float(value), False, False
+    return None, False, True
+
+
+def features(path: str):
+    """Yield (landing row, position, feature) for distinct JSON-object landings."""
+    for row in distinct(path).itertuples(index=False):
+        doc = as_object(row.body)
+        if doc is None:
+            continue
+        feats = doc.get("features")
+        if not isinstance(feats, list):
+            continue
+        for i, f in enumerate(feats):
+            yield row, i, f
+
+
+def props_of(f):
+    p = f.get("properties") if isinstance(f, dict) else None
+    return p if isinstance(p, dict) and p else None
