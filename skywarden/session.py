@@ -54,3 +54,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one job's staged output."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def materialize(spark: SparkSession, df):
+    """Compute ``df`` once for several consumers.
+
+    With a shared checkpoint folder the rows are checkpointed there, which
+    also cuts the lineage and survives lost executors; without one they are
+    persisted (memory, spilling to disk) and recomputed from lineage if lost.
+    """
+    if has_checkpoint_dir(spark):
+        checkpoint_root(spark)
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out

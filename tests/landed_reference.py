@@ -72,3 +72,132 @@ def features(path: str):
 def props_of(f):
     p = f.get("properties") if isinstance(f, dict) else None
     return p if isinstance(p, dict) and p else None
+
+
+# --- run-by-run simulation of the loads ----------------------------------------
+
+def _station_values(doc):
+    p = doc["properties"]
+    name = p.get("name") if isinstance(p.get("name"), str) else None
+    tz = p.get("timeZone") if isinstance(p.get("timeZone"), str) else None
+    g = doc.get("geometry")
+    coords = g.get("coordinates") if isinstance(g, dict) else None
+    lon = lat = None
+    if isinstance(coords, list) and len(coords) >= 2:
+        import decimal as d
+        q = d.Decimal("0.00000001")
+        lon = d.Decimal(repr(float(coords[0]))).quantize(q, rounding=d.ROUND_HALF_UP)
+        lat = d.Decimal(repr(float(coords[1]))).quantize(q, rounding=d.ROUND_HALF_UP)
+    return (name, tz, lat, lon)
+
+
+def accepted_station_docs(path: str):
+    """(fetch_id, request_id, run_at, identifier, values) of accepted station documents."""
+    out = []
+    for row in distinct(path).itertuples(index=False):
+        doc = as_object(row.body)
+        if row.http_status != 200 or doc is None or not isinstance(doc.get("properties"), dict):
+            continue
+        p = doc["properties"]
+        sid = p.get("stationIdentifier")
+        if not isinstance(sid, str) or not sid or len(sid) > 100:
+            continue
+        if any(isinstance(p.get(k), str) and len(p[k]) > 500 for k in ("name", "timeZone")):
+            continue
+        out.append((row.fetch_id, row.request_id, row.run_at, sid, _station_values(doc)))
+    return out
+
+
+def load_stations(root: str) -> dict:
+    """station_id -> [sk, name, tz, lat, lon, cursor] after every landed run."""
+    dim = pd.read_parquet(f"{root}/dim_station.parquet")
+    table = {r.station_id: [r.station_sk, r.station_name, r.station_timezone, r.latitude,
+                            r.longitude, r.last_observation_at] for r in dim.itertuples(index=False)}
+    per_run = {}
+    for _, _, run_at, sid, values in accepted_station_docs(f"{root}/station_payloads.parquet"):
+        per_run.setdefault((sid, run_at), set()).add(values)
+    latest = {}
+    for (sid, run_at), values in sorted(per_run.items(), key=lambda kv: kv[0][1]):
+        if len(values) == 1:
+            latest[sid] = next(iter(values))
+    base = int(dim.station_sk.max()) if len(dim) else 0
+    for i, sid in enumerate(sorted(s for s in latest if s not in table), start=1):
+        table[sid] = [base + i, None, None, None, None, None]
+    for sid, (name, tz, lat, lon) in latest.items():
+        table[sid][1:5] = [name, tz, lat, lon]
+    return table
+
+
+def load_observations(root: str) -> set:
+    """Fact rows (sk, instant, t, w, h) appended by running every landed run in order."""
+    import decimal as d
+    stations = load_stations(root)
+    sk_of = {sid: v[0] for sid, v in stations.items()}
+    by_request = {}
+    for _, request_id, _, sid, _ in accepted_station_docs(f"{root}/station_payloads.parquet"):
+        by_request.setdefault(request_id, set()).add(sid)
+    fact = pd.read_parquet(f"{root}/fact_observation.parquet")
+    latest = fact.groupby("station_sk").observation_timestamp.max().to_dict()
+    cursor = {}
+    for sid, v in stations.items():
+        c = v[5]
+        stored = latest.get(v[0])
+        vals = [x for x in (c, stored) if x is not None and not pd.isna(x)]
+        cursor[v[0]] = max(vals).tz_convert("UTC").tz_localize(None) if vals else None
+    batches = {}
+    for row in distinct(f"{root}/observation_payloads.parquet").itertuples(index=False):
+        ids = by_request.get(row.request_id)
+        if not ids:
+            continue
+        sk = sk_of[min(ids)]
+        run_at = row.run_at.tz_convert("UTC").tz_localize(None)
+        batches.setdefault((sk, run_at), []).append(row)
+    appended = set()
+    week = dt.timedelta(days=7)
+    for (sk, run_at), rows in sorted(batches.items(), key=lambda kv: kv[0][1]):
+        c = cursor.get(sk)
+        start = c + dt.timedelta(seconds=1) if c is not None else run_at - week
+        ok = True
+        got = []
+        reasons = []
+        for row in rows:
+            doc = as_object(row.body)
+            if row.http_status != 200:
+                reasons.append(0)
+            if doc is None:
+                reasons.append(1)
+                continue
+            feats = doc.get("features")
+            for f in feats if isinstance(feats, list) else []:
+                p = props_of(f)
+                if p is None:
+                    reasons.append(2)
+                    continue
+                ts = parse_instant(p.get("timestamp"))
+                if ts is None:
+                    reasons.append(3)
+                    continue
+                vals = []
+                for name, _ in MEASURES:
+                    raw, missing, bad = measure(p, name)
+                    if bad:
+                        reasons.append(4)
+                    if raw is None:
+                        vals.append(None)
+                        continue
+                    r = round(raw, 2)
+                    if abs(r) > 999.99:
+                        if start <= ts <= run_at:
+                            reasons.append(5)
+                        vals.append(None)
+                    else:
+                        vals.append(d.Decimal(repr(r)).quantize(d.Decimal("0.01")))
+                if start <= ts <= run_at:
+                    got.append((sk, ts, *vals))
+        if len({g[1] for g in got}) != len(got):
+            reasons.append(6)
+        ok = not reasons
+        if ok and got:
+            appended.update(got)
+            cursor[sk] = max(g[1] for g in got)
+    return appended
