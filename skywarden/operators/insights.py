@@ -77,3 +77,24 @@ def normalized_request_ids(requests: DataFrame) -> DataFrame:
     from ..functions.text import strip_space
     return (requests.select(strip_space("station_id").alias("station_id"))
             .where(F.col("station_id") != "").distinct())
+
+
+def insight_report(requests: DataFrame, dim: DataFrame, fact: DataFrame, as_of) -> DataFrame:
+    """Per distinct requested id: both insights and flags telling "no result" from NULL.
+
+    ``avg_temperature`` is last week's mean rounded half away from zero;
+    ``max_wind_speed_change`` is the trailing seven-day maximum rise.
+    """
+    ids = normalized_request_ids(requests)
+    wanted = dim.select("station_sk", "station_id").join(ids, "station_id", "left_semi")
+    week = (last_week_temperature(fact, as_of).join(wanted, "station_sk")
+            .select("station_id", F.lit(True).alias("avg_found"),
+                    F.col("avg_rounded").cast("decimal(7,2)").alias("avg_temperature")))
+    wind = (max_wind_change(fact.join(wanted.select("station_sk"), "station_sk", "left_semi"), as_of)
+            .join(wanted, "station_sk")
+            .select("station_id", F.lit(True).alias("wind_found"), "max_wind_speed_change"))
+    return (ids.join(week, "station_id", "left").join(wind, "station_id", "left")
+            .select("station_id",
+                    F.coalesce("avg_found", F.lit(False)).alias("avg_found"), "avg_temperature",
+                    F.coalesce("wind_found", F.lit(False)).alias("wind_found"),
+                    "max_wind_speed_change"))

@@ -19,6 +19,17 @@ from ..sources import tables as src
 TS = "observation_timestamp"
 
 
+def _week_facts(spark: SparkSession, root: str, as_of) -> DataFrame:
+    """Stored readings, pruned to the days of last calendar week when laid out by date."""
+    start, end = tf.last_week_bounds(as_of)
+    return src.fact_observation(spark, root, since=start, until=end)
+
+
+def _trailing_facts(spark: SparkSession, root: str, as_of) -> DataFrame:
+    """Stored readings, pruned to the trailing window's days when laid out by date."""
+    return src.fact_observation(spark, root, since=tf.trailing_start(as_of))
+
+
 def avg_temperature_last_week(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
     """Unrounded mean temperature of the previous calendar week, every station.
 
@@ -26,7 +37,7 @@ def avg_temperature_last_week(spark: SparkSession, root: str, as_of=defaults.AS_
     its temperatures are NULL (then the mean is NULL).
     """
     use_utc(spark)
-    week = ops.last_week_temperature(src.fact_observation(spark, root), as_of)
+    week = ops.last_week_temperature(_week_facts(spark, root, as_of), as_of)
     return (ops.label_stations(week, src.dim_station(spark, root))
             .select("station_id", "station_name", F.col("avg_exact").alias("avg_temperature")))
 
@@ -35,7 +46,7 @@ def station_avg_temperature(spark: SparkSession, root: str, as_of=defaults.AS_OF
     """Last calendar week's mean, rounded half away from zero, for each requested id."""
     use_utc(spark)
     wanted = ops.requested_stations(src.load_requests(spark, root), src.dim_station(spark, root))
-    week = ops.last_week_temperature(src.fact_observation(spark, root), as_of)
+    week = ops.last_week_temperature(_week_facts(spark, root, as_of), as_of)
     return (week.join(wanted, "station_sk")
             .select("station_id", "station_name",
                     F.col("avg_rounded").cast("decimal(7,2)").alias("avg_temperature")))
@@ -44,7 +55,7 @@ def station_avg_temperature(spark: SparkSession, root: str, as_of=defaults.AS_OF
 def max_wind_speed_change(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
     """Largest signed wind-speed rise over the trailing seven days, every station."""
     use_utc(spark)
-    wind = ops.max_wind_change(src.fact_observation(spark, root), as_of)
+    wind = ops.max_wind_change(_trailing_facts(spark, root, as_of), as_of)
     return (ops.label_stations(wind, src.dim_station(spark, root))
             .select("station_id", "station_name", "max_wind_speed_change"))
 
@@ -57,7 +68,8 @@ def station_max_wind_speed_change(spark: SparkSession, root: str, as_of=defaults
     """
     use_utc(spark)
     wanted = ops.requested_stations(src.load_requests(spark, root), src.dim_station(spark, root))
-    fact = src.fact_observation(spark, root).join(wanted.select("station_sk"), "station_sk", "left_semi")
+    fact = _trailing_facts(spark, root, as_of).join(wanted.select("station_sk"), "station_sk",
+                                                     "left_semi")
     wind = ops.max_wind_change(fact, as_of)
     return wind.join(wanted, "station_sk").select("station_id", "station_name", "max_wind_speed_change")
 
@@ -67,9 +79,9 @@ def station_insights(spark: SparkSession, root: str, as_of=defaults.AS_OF,
     """Both insights for every dimension row, with found flags; optionally written to ``target``."""
     use_utc(spark)
     dim = src.dim_station(spark, root)
-    fact = src.fact_observation(spark, root)
-    week = ops.last_week_temperature(fact, as_of).select("station_sk", "avg_rounded")
-    wind = ops.max_wind_change(fact, as_of)
+    week = ops.last_week_temperature(_week_facts(spark, root, as_of), as_of).select(
+        "station_sk", "avg_rounded")
+    wind = ops.max_wind_change(_trailing_facts(spark, root, as_of), as_of)
     out = (dim.select("station_sk", "station_id", "station_name")
            .join(week.withColumn("_avg", F.lit(True)), "station_sk", "left")
            .join(wind.withColumn("_wind", F.lit(True)), "station_sk", "left")
@@ -87,17 +99,10 @@ def station_insights(spark: SparkSession, root: str, as_of=defaults.AS_OF,
 def insight_report(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
     """Per distinct requested id, both insights with flags that tell "no row" from NULL."""
     use_utc(spark)
-    ids = ops.normalized_request_ids(src.load_requests(spark, root))
-    avg = station_avg_temperature(spark, root, as_of).select(
-        "station_id", F.lit(True).alias("avg_found"), "avg_temperature")
-    wind = station_max_wind_speed_change(spark, root, as_of).select(
-        "station_id", F.lit(True).alias("wind_found"), "max_wind_speed_change")
-    return (ids.join(avg, "station_id", "left").join(wind, "station_id", "left")
-            .select("station_id",
-                    F.coalesce("avg_found", F.lit(False)).alias("avg_found"),
-                    "avg_temperature",
-                    F.coalesce("wind_found", F.lit(False)).alias("wind_found"),
-                    "max_wind_speed_change"))
+    start, _ = tf.last_week_bounds(as_of)
+    since = F.least(start, tf.trailing_start(as_of))
+    return ops.insight_report(src.load_requests(spark, root), src.dim_station(spark, root),
+                              src.fact_observation(spark, root, since=since), as_of)
 
 
 def wind_change_top_stations(spark: SparkSession, root: str, as_of=defaults.AS_OF,
@@ -119,7 +124,7 @@ def wind_rise_events(spark: SparkSession, root: str, as_of=defaults.AS_OF,
                      threshold: str = "20.00") -> DataFrame:
     """Every consecutive pair of kept wind readings rising by at least ``threshold``."""
     use_utc(spark)
-    changes = ops.trailing_wind_changes(src.fact_observation(spark, root), as_of)
+    changes = ops.trailing_wind_changes(_trailing_facts(spark, root, as_of), as_of)
     rises = changes.where(F.col("change") >= F.lit(threshold).cast("decimal(6,2)"))
     return (rises.join(src.dim_station(spark, root).select("station_sk", "station_id"), "station_sk")
             .select("station_id", F.col(f"previous_{TS}").alias("from_at"), F.col(TS).alias("to_at"),
@@ -129,7 +134,7 @@ def wind_rise_events(spark: SparkSession, root: str, as_of=defaults.AS_OF,
 def temperature_extremes_last_week(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
     """Last calendar week's lowest and highest temperature and the first instant of each."""
     use_utc(spark)
-    week = ops.last_week_readings(src.fact_observation(spark, root), as_of).where(
+    week = ops.last_week_readings(_week_facts(spark, root, as_of), as_of).where(
         F.col("temperature").isNotNull())
     low = F.min(F.struct(F.col("temperature").alias("t"), F.col(TS).alias("at")))
     high = F.min(F.struct((-F.col("temperature")).alias("t"), F.col(TS).alias("at")))
@@ -150,7 +155,7 @@ def approx_temperature_quantiles(spark: SparkSession, root: str, as_of=defaults.
     readings is summarised in every task before one small shuffle.
     """
     use_utc(spark)
-    week = ops.last_week_readings(src.fact_observation(spark, root), as_of).where(
+    week = ops.last_week_readings(_week_facts(spark, root, as_of), as_of).where(
         F.col("temperature").isNotNull())
     q = F.percentile_approx("temperature", [0.5, 0.95], accuracy)
     return (week.groupBy("station_sk")
@@ -172,7 +177,7 @@ def join_time_range(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> Dat
     """Fact rows inside the previous calendar week, both bounds inclusive, with the bounds."""
     use_utc(spark)
     start, end = tf.last_week_bounds(as_of)
-    return (src.fact_observation(spark, root).where(F.col(TS).between(start, end))
+    return (_week_facts(spark, root, as_of).where(F.col(TS).between(start, end))
             .select("station_sk", TS, "temperature",
                     start.alias("week_start"), end.alias("week_end")))
 
@@ -180,14 +185,14 @@ def join_time_range(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> Dat
 def filter_trailing_window(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
     """Readings from ``as_of`` - 7 days on, no upper bound, with a non-NULL wind speed."""
     use_utc(spark)
-    return ops.trailing_wind_readings(src.fact_observation(spark, root), as_of).select(
+    return ops.trailing_wind_readings(_trailing_facts(spark, root, as_of), as_of).select(
         "station_sk", TS, "wind_speed")
 
 
 def lag_previous(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
     """Each kept trailing wind reading paired with the previous kept one and the change."""
     use_utc(spark)
-    changes = ops.trailing_wind_changes(src.fact_observation(spark, root), as_of)
+    changes = ops.trailing_wind_changes(_trailing_facts(spark, root, as_of), as_of)
     return changes.select("station_sk", TS, "wind_speed",
                           F.col("previous_wind_speed").alias("previous_wind_speed"),
                           F.col("change").cast("decimal(6,2)").alias("change"))
@@ -226,7 +231,7 @@ def max_by_station(spark: SparkSession, root: str) -> DataFrame:
 def round_decimal(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
     """Last week's mean per station from integer hundredths, rounded half away from zero."""
     use_utc(spark)
-    week = ops.last_week_temperature(src.fact_observation(spark, root), as_of)
+    week = ops.last_week_temperature(_week_facts(spark, root, as_of), as_of)
     return week.select("station_sk", F.col("sum_cents").cast("long").alias("sum_cents"),
                        F.col("n_temperature").alias("n"),
                        F.col("avg_rounded").cast("decimal(7,2)").alias("rounded"))

@@ -67,10 +67,14 @@ def materialize(spark: SparkSession, df):
     also cuts the lineage and survives lost executors; without one they are
     persisted (memory, spilling to disk) and recomputed from lineage if lost.
     """
+    from pyspark import StorageLevel
     if has_checkpoint_dir(spark):
         checkpoint_root(spark)
-        return df.checkpoint(eager=True)
-    from pyspark import StorageLevel
+        # Persist first so writing the checkpoint does not compute the plan again.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out

@@ -33,8 +33,24 @@ def dim_station(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "dim_station")
 
 
-def fact_observation(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "fact_observation")
+def fact_observation(spark: SparkSession, root: str, since=None, until=None) -> DataFrame:
+    """Stored readings, optionally limited to instants in ``[since, until]``.
+
+    When the table is laid out by UTC date (an ``obs_date`` partition
+    column), the bounds also become partition filters, so only the folders of
+    the days involved are listed and read. The bounds are timestamp Columns.
+    """
+    from pyspark.sql import functions as F
+
+    from ..functions.timefns import utc_date
+    df = read_table(spark, root, "fact_observation")
+    if "obs_date" not in df.columns:
+        return df
+    if since is not None:
+        df = df.where(F.col("obs_date") >= utc_date(since))
+    if until is not None:
+        df = df.where(F.col("obs_date") <= utc_date(until))
+    return df.select(*schemas.FACT_OBSERVATION.fieldNames())
 
 
 def load_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -46,4 +62,15 @@ def station_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def observation_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "observation_payloads")
+    """Landed observation responses, spread over the cluster for parsing.
+
+    Decoding the bodies is the CPU-heavy step of every landing job. A landing
+    that arrives as a few large files scans in fewer partitions than there
+    are cores, so it is spread round-robin first; a landing that already
+    scans in enough partitions is left as it is.
+    """
+    df = read_table(spark, root, "observation_payloads")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
