@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def parse_object(body: Column | str) -> Column:
@@ -20,9 +20,32 @@ def parse_object(body: Column | str) -> Column:
     object, which the parser alone would accept.
     """
     b = F.col(body) if isinstance(body, str) else body
-    trimmed = F.regexp_replace(b, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
-    shaped = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(shaped, F.try_parse_json(b))
+    return F.when(object_shaped(b), F.try_parse_json(b))
+
+
+def object_shaped(body: Column) -> Column:
+    """The text, without surrounding JSON white space, starts with '{' and ends with '}'."""
+    trimmed = F.btrim(body, F.lit(" \t\r\n"))
+    return trimmed.startswith("{") & trimmed.endswith("}")
+
+
+# Strict RFC 8259 reading: no single quotes, no NaN/Infinity tokens.
+STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+               "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_with(body: Column | str, fields_ddl: str) -> tuple[Column, Column]:
+    """Read only ``fields_ddl`` (VARIANT leaves keep JSON types) from one JSON object.
+
+    Returns ``(parsed struct, ok)``. ``ok`` is true when the whole text is one
+    syntactically valid JSON object; the parser still checks the syntax of the
+    fields it skips, so they are never materialised but a truncated or
+    malformed body is caught anywhere.
+    """
+    b = F.col(body) if isinstance(body, str) else body
+    parsed = F.from_json(b, f"{fields_ddl}, _corrupt_record string", STRICT_JSON)
+    ok = object_shaped(b) & parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    return parsed, F.coalesce(ok, F.lit(False))
 
 
 def get(v: Column, path: str, type_: str | None = None) -> Column:
@@ -40,7 +63,7 @@ def is_string(v: Column) -> Column:
 
 
 def is_number(v: Column) -> Column:
-    return F.coalesce(json_type(v).rlike(_NUMBER_TYPES), F.lit(False))
+    return F.coalesce(json_type(v).rlike(NUMBER_TYPES), F.lit(False))
 
 
 def is_object(v: Column) -> Column:
@@ -63,5 +86,19 @@ def number_value(v: Column) -> Column:
 
 
 def object_size(v: Column) -> Column:
-    """Number of keys of a JSON object, NULL for other values."""
-    return F.when(is_object(v), F.size(F.try_variant_get(v, "$", "map<string,variant>")))
+    """Number of keys of a JSON object, NULL for other values.
+
+    The cast to a map succeeds only for objects; it is much cheaper than
+    computing the object's full schema.
+    """
+    m = F.try_variant_get(v, "$", "map<string,variant>")
+    return F.when(m.isNotNull(), F.size(m))
+
+
+def is_json_object(body: Column | str) -> Column:
+    """True when the whole text is one syntactically valid JSON object.
+
+    Nothing is materialised: the strict reader only checks syntax.
+    """
+    _, ok = parse_with(body, "_unread string")
+    return ok

@@ -55,7 +55,8 @@ def station_documents(landed: DataFrame) -> DataFrame:
     # size() of a NULL array is -1 without ANSI mode; keep NULL either way.
     typed = typed.withColumn("n_coordinates",
                              F.when(F.col("coordinates").isNotNull(), F.col("n_coordinates")))
-    return typed.dropDuplicates(["fetch_id"])
+    # Repeated landings are exact copies: distinct rows are distinct landings.
+    return typed.distinct()
 
 
 def station_rejection(docs: DataFrame) -> Column:
@@ -103,44 +104,53 @@ def station_rows(accepted_docs: DataFrame) -> DataFrame:
 # --- observation collections -------------------------------------------------
 
 def observation_bodies(landed: DataFrame) -> DataFrame:
-    """Landings of the observations endpoint with the parsed body (``_doc``).
+    """Landings of the observations endpoint with ``body_ok`` and ``_features``.
 
-    Not deduplicated: callers reduce to small rows first, then deduplicate.
+    Only each feature's ``properties`` is read, as VARIANT, which keeps the
+    JSON type of every value the jobs inspect; the rest of each body is
+    syntax-checked and skipped. (A feature that is not a JSON object makes
+    the body unreadable.) Not deduplicated: callers reduce to small
+    rows first, then deduplicate.
     """
+    parsed, ok = jf.parse_with("body", "features array<struct<properties: variant>>")
     return landed.select(
         *_LANDING_META,
         tf.parse_iso_instant("query_start").alias("query_start_at"),
         tf.parse_iso_instant("query_end").alias("query_end_at"),
-        jf.parse_object("body").alias("_doc"))
-
-
-def features_array(doc: Column) -> Column:
-    return jf.get(doc, "$.features", "array<variant>")
+        ok.alias("body_ok"),
+        F.when(ok, parsed["features"]).alias("_features"))
 
 
 def observation_landings(landed: DataFrame) -> DataFrame:
     """One row per distinct landing: metadata, ``body_ok``, ``n_features``."""
     bodies = observation_bodies(landed)
-    feats = features_array(F.col("_doc"))
+    n = F.coalesce(F.size("_features"), F.lit(0))
     return (bodies.select(
-        *_LANDING_META, "query_start_at", "query_end_at",
-        F.col("_doc").isNotNull().alias("body_ok"),
-        F.when(F.col("_doc").isNotNull(), F.coalesce(F.size(feats), F.lit(0))).alias("n_features"))
-        .withColumn("n_features", F.when(F.col("n_features") < 0, 0).otherwise(F.col("n_features")))
-        .dropDuplicates(["fetch_id"]))
+        *_LANDING_META, "query_start_at", "query_end_at", "body_ok",
+        F.when(F.col("body_ok"), F.when(n < 0, 0).otherwise(n)).alias("n_features"))
+        .distinct())
 
 
-def _measure_columns(feature: Column) -> list[Column]:
+# Fields of a feature's properties the loader reads; leaves stay VARIANT so a
+# number can be told from a string and an explicit null from an absent key.
+_MEASURE = "struct<value: variant>"
+_PROPERTIES = (f"struct<timestamp: variant, temperature: {_MEASURE}, windSpeed: {_MEASURE}, "
+               f"relativeHumidity: {_MEASURE}>")
+
+
+def _measure_columns(props: Column) -> list[Column]:
     cols = []
     for name, out in MEASURES:
-        value = jf.get(feature, f"$.properties.{name}.value")
-        raw = jf.number_value(value)
+        value = props[name]["value"]
+        kind = jf.json_type(value)
+        number = F.coalesce(kind.rlike(jf.NUMBER_TYPES), F.lit(False))
+        raw = F.when(number, F.try_variant_get(value, "$", "double"))
         cents = nf.round2_binary_cents(raw)
-        missing = jf.is_null_or_absent(value)
+        missing = value.isNull() | F.coalesce(kind == F.lit("VOID"), F.lit(False))
         cols += [
             raw.alias(f"{out}_raw"),
             missing.alias(f"{out}_missing"),
-            ((~missing) & ~jf.is_number(value)).alias(f"{out}_bad"),
+            ((~missing) & ~number).alias(f"{out}_bad"),
             F.coalesce(F.abs(cents) > F.lit(99999.0), F.lit(False)).alias(f"{out}_overflow"),
             F.when(F.abs(cents) <= F.lit(99999.0), nf.cents_to_decimal(cents, 5)).alias(out),
         ]
@@ -156,23 +166,32 @@ def observation_features(landed: DataFrame) -> DataFrame:
     date-time with offset, else NULL) and, per measurement, ``<m>_raw``
     (JSON number as double), ``<m>_missing``, ``<m>_bad`` (present but not a
     number), ``<m>_overflow`` and ``<m>`` (stored ``DECIMAL(5,2)`` value).
+
+    Repeated landings of a ``fetch_id`` are exact copies, so their features
+    are identical rows and ``distinct`` removes them with a hash aggregate
+    (partial aggregation first, on compact rows).
     """
-    bodies = observation_bodies(landed).where(F.col("_doc").isNotNull())
+    bodies = observation_bodies(landed).where(F.col("body_ok"))
     exploded = bodies.select(
         *_LANDING_META, "query_start_at", "query_end_at",
-        F.posexplode(features_array(F.col("_doc"))).alias("position", "_f"))
-    f = F.col("_f")
-    ts_v = jf.get(f, "$.properties.timestamp")
+        F.posexplode("_features").alias("position", "_f"))
+    pv = F.col("_f.properties")
+    shaped = exploded.select(
+        *_LANDING_META, "query_start_at", "query_end_at", "position",
+        jf.object_size(pv).alias("_n_keys"),
+        F.try_variant_get(pv, "$", _PROPERTIES).alias("_p"))
+    props = F.col("_p")
+    ts_v = props["timestamp"]
     text = jf.string_value(ts_v)
-    typed = exploded.select(
+    typed = shaped.select(
         *_LANDING_META, "query_start_at", "query_end_at",
         F.col("position").cast("int").alias("position"),
-        F.coalesce(jf.object_size(jf.get(f, "$.properties")) > 0, F.lit(False)).alias("has_properties"),
+        F.coalesce(F.col("_n_keys") > 0, F.lit(False)).alias("has_properties"),
         jf.is_string(ts_v).alias("timestamp_is_string"),
         text.alias("timestamp_text"),
         tf.parse_iso_instant(text).alias("observation_timestamp"),
-        *_measure_columns(f))
-    return typed.dropDuplicates(["fetch_id", "position"])
+        *_measure_columns(props))
+    return typed.distinct()
 
 
 def any_bad_value() -> Column:

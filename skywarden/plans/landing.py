@@ -20,7 +20,7 @@ def parse_payload(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct landing of either endpoint: is the whole body one JSON object?"""
     def flags(df: DataFrame, source: str) -> DataFrame:
         return (df.select(F.lit(source).alias("source"), "fetch_id", "http_status",
-                          jf.parse_object("body").isNotNull().alias("is_json"))
+                          jf.is_json_object("body").alias("is_json"))
                 .dropDuplicates(["fetch_id"]))
     return (flags(src.station_payloads(spark, root), "station")
             .unionByName(flags(src.observation_payloads(spark, root), "observation")))
@@ -196,7 +196,7 @@ def fetch_outcome_report(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     def outcome(df: DataFrame, endpoint: str) -> DataFrame:
         rows = (df.select("fetch_id", "run_at", "http_status", "attempts",
-                          jf.parse_object("body").isNotNull().alias("is_json"))
+                          jf.is_json_object("body").alias("is_json"))
                 .dropDuplicates(["fetch_id"]))
         return (rows.groupBy("run_at", "http_status")
                 .agg(F.count(F.lit(1)).alias("n_fetches"),
