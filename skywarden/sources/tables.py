@@ -74,3 +74,19 @@ def observation_payloads(spark: SparkSession, root: str) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores)
     return df
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A landed table read as a stream of files, with its declared schema.
+
+    A table stored as a folder is streamed file by file as files arrive; a
+    table stored as one ``<name>.parquet`` file is picked out of ``root``
+    with a file-name filter.
+    """
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    path = table_path(root, name)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
+    return reader.parquet(path)
