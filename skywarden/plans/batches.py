@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import batches as bt
+from ..operators import joins as jn
 from ..operators import payloads as pl
 from ..session import use_utc
 from ..sources import tables as src
@@ -84,7 +85,7 @@ def _landed_readings(spark: SparkSession, root: str, need_properties: bool) -> D
     if need_properties:
         feats = feats.where(F.col("has_properties"))
     dim = src.dim_station(spark, root).select(F.col("station_id").alias("requested_id"), "station_sk")
-    return feats.join(dim, "requested_id")
+    return jn.with_station(feats, dim, ["station_sk"], on="requested_id")
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:

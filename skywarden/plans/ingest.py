@@ -14,6 +14,7 @@ from .. import defaults
 from ..functions import text as tx
 from ..functions import timefns as tf
 from ..operators import incremental as inc
+from ..operators import joins as jn
 from ..operators import keys as ky
 from ..operators import merge as mg
 from ..operators import payloads as pl
@@ -259,6 +260,7 @@ def resolved_batches(landings: DataFrame, features: DataFrame, checked: DataFram
                 .groupBy("request_id").agg(F.min("station_id").alias("station_id"))
                 .join(dim_after.select("station_id", "station_sk"), "station_id")
                 .select("request_id", "station_sk"))
+    resolved = jn.small_side(resolved)
     return landings.join(resolved, "request_id"), features.join(resolved, "request_id")
 
 
@@ -274,6 +276,8 @@ def observation_load(dim_after: DataFrame, fact: DataFrame, landings: DataFrame,
     start = mg.repaired_cursor(dim_after, fact).select(
         "station_sk", F.col("last_observation_at").alias("cursor0"))
     decisions = inc.run_decisions(inc.batch_summaries(landings, features), start)
+    # One small row per (station, run), read by both the append and the cursor update.
+    decisions = materialize(decisions.sparkSession, decisions)
     appended = inc.appended_rows(features, decisions)
     final = (decisions.groupBy("station_sk")
              .agg(F.max_by("cursor_after", "run_at").alias("new_cursor")))

@@ -12,6 +12,7 @@ from .. import defaults
 from ..functions import numeric as nf
 from ..functions import timefns as tf
 from ..operators import insights as ops
+from ..operators import joins as jn
 from ..operators import series
 from ..session import use_utc
 from ..sources import tables as src
@@ -168,8 +169,8 @@ def approx_temperature_quantiles(spark: SparkSession, root: str, as_of=defaults.
 def join_fact_dim(spark: SparkSession, root: str) -> DataFrame:
     """Every fact row labelled with its station's natural id and current name."""
     fact = src.fact_observation(spark, root)
-    dim = src.dim_station(spark, root).select("station_sk", "station_id", "station_name")
-    return fact.join(dim, "station_sk").select(
+    dim = src.dim_station(spark, root)
+    return jn.with_station(fact, dim, ["station_id", "station_name"]).select(
         "station_sk", "station_id", "station_name", TS, "temperature", "wind_speed", "humidity")
 
 

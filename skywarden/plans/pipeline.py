@@ -24,7 +24,7 @@ from .. import defaults
 from ..functions import timefns as tf
 from ..operators import insights as ops
 from ..operators import merge as mg
-from ..session import checkpoint_root, use_utc
+from ..session import checkpoint_root, materialize, use_utc
 from ..sources import tables as src
 from . import ingest
 
@@ -37,7 +37,6 @@ def _run(spark: SparkSession, landing_root: str, store_root: str):
     checked = ingest.checked_stations(spark, landing_root)
     dim0 = src.dim_station(spark, store_root)
     dim_after, rejected_docs = ingest.loaded_stations(dim0, checked, ingest._parts(spark))
-    from ..session import materialize
     from ..operators import payloads as pl
     dim_after = materialize(spark, dim_after)
     landed = src.observation_payloads(spark, landing_root)
@@ -57,7 +56,8 @@ def station_ingest_run(spark: SparkSession, root: str, as_of=defaults.AS_OF) ->
     """
     use_utc(spark)
     dim_final, fact, _, appended, _ = _run(spark, root, root)
-    facts_after = fact.unionByName(appended.select(*FACT_COLUMNS))
+    dim_final = materialize(spark, dim_final)
+    facts_after = fact.unionByName(materialize(spark, appended.select(*FACT_COLUMNS)))
     return ops.insight_report(src.load_requests(spark, root), dim_final, facts_after, as_of)
 
 

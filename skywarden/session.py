@@ -60,21 +60,20 @@ def has_checkpoint_dir(spark: SparkSession) -> bool:
     return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
 
 
-def materialize(spark: SparkSession, df):
-    """Compute ``df`` once for several consumers.
-
-    With a shared checkpoint folder the rows are checkpointed there, which
-    also cuts the lineage and survives lost executors; without one they are
-    persisted (memory, spilling to disk) and recomputed from lineage if lost.
+def materialize(spark: SparkSession, df, name: str = "stage"):
+    """Compute ``df`` once for several consumers, cutting its lineage.
+
+    With a shared checkpoint folder the rows are written there as a Parquet
+    table and read back: the lineage ends at that table, a lost executor costs
+    nothing, and later plans see exact file statistics. Without one the rows
+    are persisted (memory, spilling to disk) and recomputed from lineage if an
+    executor is lost.
     """
-    from pyspark import StorageLevel
     if has_checkpoint_dir(spark):
-        checkpoint_root(spark)
-        # Persist first so writing the checkpoint does not compute the plan again.
-        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        out = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return out
+        path = scratch_path(spark, name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+    from pyspark import StorageLevel
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
