@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from .. import defaults
+from .. import defaults, schemas
 from ..functions import numeric as nf
 from ..functions import timefns as tf
 from ..operators import insights as ops
@@ -210,7 +210,7 @@ def table_scan(spark: SparkSession, root: str) -> DataFrame:
     """Row and NULL counts per column of the stored tables, read with their declared types."""
     out = None
     for name in ["dim_station", "fact_observation"]:
-        df = src.read_table(spark, root, name)
+        df = src.read_table(spark, root, name).select(*schemas.TABLES[name].fieldNames())
         counts = df.agg(F.count(F.lit(1)).alias("n_rows"),
                         *[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
         long = counts.select("n_rows", F.explode(F.array(*[

@@ -338,3 +338,10 @@ def validated_decisions(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     decisions, _, _ = observation_load(*_observation_inputs(spark, root))
     return decisions
+
+
+def format_iso_timestamp(spark: SparkSession, root: str, run_at=defaults.RUN_AT) -> DataFrame:
+    """ISO-8601 text (UTC, ``+00:00``, fraction only when non-zero) of each planned window."""
+    windows = plan_fetch_window(spark, root, run_at)
+    return windows.select("station_id", tf.iso_utc_text("window_start").alias("start_text"),
+                          tf.iso_utc_text("window_end").alias("end_text"))

@@ -236,3 +236,15 @@ def round_decimal(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataF
     return week.select("station_sk", F.col("sum_cents").cast("long").alias("sum_cents"),
                        F.col("n_temperature").alias("n"),
                        F.col("avg_rounded").cast("decimal(7,2)").alias("rounded"))
+
+
+def filter_station(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension rows whose id a request names (white space stripped, exact and case-sensitive)."""
+    return ops.requested_stations(src.load_requests(spark, root), src.dim_station(spark, root)).select(
+        "station_sk", "station_id", "station_name")
+
+
+def filter_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Stored readings with a wind speed: the rows the wind-change pairing starts from."""
+    return src.fact_observation(spark, root).where(F.col("wind_speed").isNotNull()).select(
+        "station_sk", TS, "wind_speed")

@@ -208,3 +208,22 @@ def fetch_outcome_report(spark: SparkSession, root: str) -> DataFrame:
                         "n_retried", F.col("max_attempts").cast("int"), "n_not_json"))
     return (outcome(src.station_payloads(spark, root), "station")
             .unionByName(outcome(src.observation_payloads(spark, root), "observations")))
+
+
+def extract_measure(spark: SparkSession, root: str) -> DataFrame:
+    """Every measurement of every usable landed feature: how it reads and what is stored.
+
+    ``kind`` is 'number', 'missing' (absent, {}, null object or null value) or
+    'bad' (a string such as "12.5" or "NaN", or another non-number); ``value``
+    is the stored ``DECIMAL(5,2)`` (NULL when missing, bad or out of range).
+    """
+    feats = pl.observation_features(src.observation_payloads(spark, root)).where(
+        (F.col("http_status") == 200) & F.col("has_properties"))
+    per_measure = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("measure"),
+                 F.when(F.col(f"{out}_missing"), "missing").when(F.col(f"{out}_bad"), "bad")
+                 .otherwise("number").alias("kind"),
+                 F.col(out).alias("value"))
+        for name, out in pl.MEASURES]))
+    return (feats.select("fetch_id", "position", per_measure.alias("m"))
+            .select("fetch_id", "position", "m.measure", "m.kind", "m.value"))

@@ -103,3 +103,23 @@ def run_ingest(spark: SparkSession, landing_root: str, store_root: str,
     report.write.mode("overwrite").parquet(f"{store_root}/insight_report")
     return {"appended": appended.count(), "batches": decisions.count(),
             "rejected_batches": decisions.where(~F.col("accepted")).count()}
+
+
+def create_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Create a store from the stored tables and report its contents per column.
+
+    The store (a fresh folder below the checkpoint root unless ``target`` is
+    given) holds the dimension and the facts partitioned by UTC date; the
+    result is the row and NULL counts of the new tables, read back with their
+    declared types.
+    """
+    from ..session import scratch_path
+    from .history import table_scan
+    target = target or scratch_path(spark, "store")
+    create_store(spark, root, target)
+    return table_scan(spark, target)
+
+
+def run_pipeline(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
+    """The ingest run end to end (alias of ``station_ingest_run``)."""
+    return station_ingest_run(spark, root, as_of)
