@@ -33,8 +33,10 @@ def with_previous(df: DataFrame, key: str, ts: str, values: list[str],
         inner = inner.withColumn(f"_in_{c}", F.lag(c).over(w))
 
     # Last reading of every (key, bucket): partial aggregation keeps this small.
+    # One max_by per column keeps fixed-width buffers, so it runs as a hash aggregate.
     tails = (x.groupBy(key, bucket)
-             .agg(F.max_by(F.struct(*cols), F.col(ts)).alias("_tail")))
+             .agg(F.max(ts).alias(ts), *[F.max_by(c, F.col(ts)).alias(c) for c in values])
+             .select(key, bucket, F.struct(*cols).alias("_tail")))
     by_bucket = Window.partitionBy(key).orderBy(bucket)
     tails = tails.select(key, bucket, F.lag("_tail").over(by_bucket).alias("_carry"))
 

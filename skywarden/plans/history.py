@@ -101,15 +101,14 @@ def station_daily_summary(spark: SparkSession, root: str) -> DataFrame:
 def latest_observation_per_station(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
     """Each station's latest reading at or before ``as_of`` and its latest non-NULL temperature."""
     use_utc(spark)
-    fact = src.fact_observation(spark, root).where(F.col(TS) <= tf.instant(as_of))
-    last = F.max_by(F.struct(F.col(TS).alias("at"), "wind_speed", "humidity"), F.col(TS))
-    warm = F.max_by(F.struct(F.col(TS).alias("at"), "temperature"),
-                    F.when(F.col("temperature").isNotNull(), F.col(TS)))
-    per = fact.groupBy("station_sk").agg(last.alias("l"), warm.alias("t"))
+    fact = src.fact_observation(spark, root, until=tf.instant(as_of)).where(F.col(TS) <= tf.instant(as_of))
+    known_at = F.when(F.col("temperature").isNotNull(), F.col(TS))
+    per = fact.groupBy("station_sk").agg(
+        F.max(TS).alias("last_at"), F.max_by("wind_speed", F.col(TS)).alias("wind_speed"),
+        F.max_by("humidity", F.col(TS)).alias("humidity"), F.max(known_at).alias("temperature_at"),
+        F.max_by("temperature", known_at).alias("temperature"))
     return (ops.label_stations(per, src.dim_station(spark, root))
-            .select("station_id", F.col("l.at").alias("last_at"), F.col("l.wind_speed").alias("wind_speed"),
-                    F.col("l.humidity").alias("humidity"), F.col("t.at").alias("temperature_at"),
-                    F.col("t.temperature").alias("temperature")))
+            .select("station_id", "last_at", "wind_speed", "humidity", "temperature_at", "temperature"))
 
 
 def reading_gaps(spark: SparkSession, root: str, hours: int = 6) -> DataFrame:
@@ -142,11 +141,10 @@ def station_activity_status(spark: SparkSession, root: str, as_of=defaults.AS_OF
 def hourly_conditions(spark: SparkSession, root: str) -> DataFrame:
     """One row per station and UTC hour with readings: the hour's last reading and a count."""
     fact = src.fact_observation(spark, root)
-    last = F.max_by(F.struct("temperature", "wind_speed", "humidity"), F.col(TS))
+    # Instants are unique per station, so each max_by picks the same (latest) row.
     return (fact.groupBy("station_sk", tf.hour_of(TS).alias("hour_start"))
-            .agg(F.count(F.lit(1)).alias("n_readings"), last.alias("l"))
-            .select("station_sk", "hour_start", "n_readings", "l.temperature", "l.wind_speed",
-                    "l.humidity"))
+            .agg(F.count(F.lit(1)).alias("n_readings"),
+                 *[F.max_by(c, F.col(TS)).alias(c) for c in ["temperature", "wind_speed", "humidity"]]))
 
 
 def temperature_trend_by_station(spark: SparkSession, root: str, as_of=defaults.AS_OF,
