@@ -264,17 +264,55 @@ def resolved_batches(landings: DataFrame, features: DataFrame, checked: DataFram
     return landings.join(resolved, "request_id"), features.join(resolved, "request_id")
 
 
-def observation_load(dim_after: DataFrame, fact: DataFrame, landings: DataFrame,
+# Stations without a cursor whose stored history is checked through a pushed-down
+# IN filter (row-group skipping) rather than a join.
+MAX_LISTED_STATIONS = 10_000
+
+
+def starting_cursors(dim_after: DataFrame, read_fact, stations: DataFrame) -> DataFrame:
+    """``station_sk, cursor0``: each batch station's cursor raised to its latest stored reading.
+
+    Only readings at or after the smallest cursor of the batch stations can
+    raise a cursor, so the stored table is read from that instant on (which
+    prunes date partitions). Stations without a cursor need their whole
+    history; they are checked by station, listed in the scan filter when few.
+    ``read_fact(since)`` reads the stored readings from ``since`` (a Column) on.
+    """
+    cursors = dim_after.join(stations, "station_sk", "left_semi").select("station_sk", "last_observation_at")
+    lowest = cursors.agg(F.min("last_observation_at")).first()[0]
+    parts = []
+    if lowest is not None:
+        since = tf.instant(lowest)
+        parts.append(read_fact(since).where(F.col(TS) >= since).select("station_sk", TS))
+    unset = cursors.where(F.col("last_observation_at").isNull()).select("station_sk")
+    n_unset = unset.count()
+    if 0 < n_unset <= MAX_LISTED_STATIONS:
+        ids = [r.station_sk for r in unset.collect()]
+        parts.append(read_fact(None).where(F.col("station_sk").isin(ids)).select("station_sk", TS))
+    elif n_unset > 0:
+        parts.append(read_fact(None).join(unset, "station_sk", "left_semi").select("station_sk", TS))
+    if parts:
+        stored = parts[0]
+        for extra in parts[1:]:
+            stored = stored.unionByName(extra)
+        latest = mg.latest_stored(stored)
+    else:
+        latest = cursors.select("station_sk", F.lit(None).cast("timestamp").alias("latest")).limit(0)
+    return (cursors.join(latest, "station_sk", "left")
+            .select("station_sk", F.greatest("last_observation_at", "latest").alias("cursor0")))
+
+
+def observation_load(dim_after: DataFrame, read_fact, landings: DataFrame,
                      features: DataFrame, checked: DataFrame
                      ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Decisions per (station, run), appended fact rows, and the final cursors.
 
-    ``landings`` and ``features`` are parsed observation landings; cursors
-    start repaired (raised to each station's latest stored reading).
+    ``landings`` and ``features`` are parsed observation landings;
+    ``read_fact(since)`` reads stored readings. Cursors start repaired
+    (raised to each station's latest stored reading).
     """
     landings, features = resolved_batches(landings, features, checked, dim_after)
-    start = mg.repaired_cursor(dim_after, fact).select(
-        "station_sk", F.col("last_observation_at").alias("cursor0"))
+    start = starting_cursors(dim_after, read_fact, landings.select("station_sk").distinct())
     decisions = inc.run_decisions(inc.batch_summaries(landings, features), start)
     # One small row per (station, run), read by both the append and the cursor update.
     decisions = materialize(decisions.sparkSession, decisions)
@@ -295,7 +333,14 @@ def _observation_inputs(spark: SparkSession, root: str, run_at=None):
         landed = landed.where(F.col("run_at") == tf.instant(run_at))
     landings = materialize(spark, pl.observation_landings(landed))
     features = materialize(spark, pl.observation_features(landed))
-    return dim_after, src.fact_observation(spark, root), landings, features, checked
+    return dim_after, fact_reader(spark, root), landings, features, checked
+
+
+def fact_reader(spark: SparkSession, root: str):
+    """``since -> DataFrame`` over the stored readings below ``root``."""
+    def read(since=None):
+        return src.fact_observation(spark, root, since=since)
+    return read
 
 
 def load_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -327,7 +372,7 @@ def advance_cursor(spark: SparkSession, root: str) -> DataFrame:
     """The dimension after the load, each cursor at its latest inserted (or stored) instant."""
     use_utc(spark)
     inputs = _observation_inputs(spark, root)
-    dim_after, fact = inputs[0], inputs[1]
+    dim_after, fact = inputs[0], src.fact_observation(spark, root)
     _, _, final = observation_load(*inputs)
     repaired = mg.repaired_cursor(dim_after, fact)
     return mg.update_cursors(repaired, final)

@@ -43,8 +43,11 @@ def _run(spark: SparkSession, landing_root: str, store_root: str):
     landings = materialize(spark, pl.observation_landings(landed))
     features = materialize(spark, pl.observation_features(landed))
     fact = src.fact_observation(spark, store_root)
-    decisions, appended, final = ingest.observation_load(dim_after, fact, landings, features, checked)
-    dim_final = mg.update_cursors(mg.repaired_cursor(dim_after, fact), final)
+    decisions, appended, final = ingest.observation_load(
+        dim_after, ingest.fact_reader(spark, store_root), landings, features, checked)
+    # Batch stations start from repaired cursors inside the fold, so their final
+    # cursors already cover stored readings; other stations are repaired when loaded.
+    dim_final = mg.update_cursors(dim_after, final)
     return dim_final, fact, decisions, appended, rejected_docs
 
 

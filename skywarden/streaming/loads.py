@@ -163,8 +163,8 @@ def observation_stream_handler(spark: SparkSession, root: str, state: str):
         features = pl.observation_features(batch).checkpoint(eager=True)
         checked = pl.validated_stations(src.station_payloads(spark, root)).checkpoint(eager=True)
         dim = spark.read.parquet(f"{state}/dim_station")
-        fact = src.fact_observation(spark, state)
-        decisions, appended, final = ingest.observation_load(dim, fact, landings, features, checked)
+        decisions, appended, final = ingest.observation_load(
+            dim, ingest.fact_reader(spark, state), landings, features, checked)
         decisions = decisions.checkpoint(eager=True)
         appended = appended.checkpoint(eager=True)
         _write_batch(decisions.where(~F.col("accepted")), f"{state}/quarantine/observation_batches",
@@ -173,7 +173,7 @@ def observation_stream_handler(spark: SparkSession, root: str, state: str):
         rows = appended.select("station_sk", TS, "temperature", "wind_speed", "humidity")
         (rows.withColumn("obs_date", tf.utc_date(TS)).write.mode("append")
          .partitionBy("obs_date").parquet(f"{state}/fact_observation"))
-        _replace(spark, mg.update_cursors(mg.repaired_cursor(dim, fact), final), f"{state}/dim_station")
+        _replace(spark, mg.update_cursors(dim, final), f"{state}/dim_station")
     return handle
 
 
