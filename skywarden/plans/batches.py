@@ -7,26 +7,33 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators import batches as bt
 from ..operators import joins as jn
 from ..operators import payloads as pl
-from ..session import use_utc
+from ..session import materialize, use_utc
 from ..sources import tables as src
 
 BATCH = ["requested_id", "run_at"]
 TS = "observation_timestamp"
 
 
-def validate_observations(spark: SparkSession, root: str) -> DataFrame:
+def validate_observations(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Accept or reject each (requested id, run) batch before anything is written.
 
-    The window spans the batch's smallest requested start and largest requested end.
+    The window spans the batch's smallest requested start and largest requested
+    end. With ``quarantine``, the verdicts are computed as their own action,
+    rejected batches are written there with their reason, and the verdicts are
+    returned from that materialised result.
     """
     use_utc(spark)
     landed = src.observation_payloads(spark, root)
     landings = pl.observation_landings(landed)
     verdicts = bt.batch_verdicts(landings, pl.observation_features(landed), BATCH,
                                  bt.request_window(landings, BATCH, end="query_end_at"))
-    return verdicts.select(*BATCH, "accepted", "reason",
-                           F.when(F.col("accepted"), F.col("n_in_window")).otherwise(F.lit(0))
-                           .cast("long").alias("n_rows"))
+    out = verdicts.select(*BATCH, "accepted", "reason",
+                          F.when(F.col("accepted"), F.col("n_in_window")).otherwise(F.lit(0))
+                          .cast("long").alias("n_rows"))
+    if quarantine is not None:
+        out = materialize(spark, out, "observation_verdicts")
+        out.where(~F.col("accepted")).write.mode("overwrite").partitionBy("run_at").parquet(quarantine)
+    return out
 
 
 def skip_late_observations(spark: SparkSession, root: str) -> DataFrame:

@@ -43,10 +43,11 @@ def observation_source(spark: SparkSession, root: str) -> DataFrame:
     in_range = (feats.where(F.col("observation_timestamp").between(F.col("query_start_at"),
                                                                   F.col("query_end_at")))
                 .groupBy("fetch_id").agg(F.count(F.lit(1)).alias("_in")))
+    ok = (F.col("http_status") == 200) & F.col("body_ok")
     return (landings.join(in_range, "fetch_id", "left")
-            .select("fetch_id", "requested_id", "run_at", "body_ok",
-                    F.col("n_features").cast("int").alias("n_features"),
-                    F.when(F.col("body_ok"), F.coalesce("_in", F.lit(0))).cast("int").alias("n_in_range")))
+            .select("fetch_id", "requested_id", "run_at", ok.alias("body_ok"),
+                    F.when(ok, F.col("n_features")).cast("int").alias("n_features"),
+                    F.when(ok, F.coalesce("_in", F.lit(0))).cast("int").alias("n_in_range")))
 
 
 def explode_features(spark: SparkSession, root: str) -> DataFrame:
@@ -111,11 +112,18 @@ def parse_iso_timestamp(spark: SparkSession, root: str) -> DataFrame:
                     F.col("observation_timestamp").isNotNull().alias("ok")))
 
 
-def validate_station(spark: SparkSession, root: str) -> DataFrame:
-    """Accept or reject each distinct station landing, with the first failed check."""
+def validate_station(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Accept or reject each distinct station landing, with the first failed check.
+
+    With ``quarantine``, rejected landings and their reasons are written there
+    (partitioned by run) before the verdicts are returned.
+    """
     use_utc(spark)
     checked = pl.validated_stations(src.station_payloads(spark, root))
-    return checked.select("fetch_id", "requested_id", "run_at", "accepted", "reason")
+    out = checked.select("fetch_id", "requested_id", "run_at", "accepted", "reason")
+    if quarantine is not None:
+        out.where(~F.col("accepted")).write.mode("overwrite").partitionBy("run_at").parquet(quarantine)
+    return out
 
 
 def quality_warnings(spark: SparkSession, root: str) -> DataFrame:
