@@ -156,3 +156,25 @@ def test_validate_observations(spark, root):
     got = {(r.requested_id, r.run_at): (r.reason, r.n_rows)
            for r in batches.validate_observations(spark, root).collect()}
     assert got == want
+
+
+def test_observation_source_counts(spark, root):
+    want = {}
+    for r in R.distinct(f"{root}/observation_payloads.parquet").itertuples():
+        doc = R.as_object(r.body)
+        ok = r.http_status == 200 and doc is not None
+        if not ok:
+            want[r.fetch_id] = (False, None, None)
+            continue
+        feats = doc.get("features") if isinstance(doc.get("features"), list) else []
+        lo, hi = R.parse_instant(r.query_start), R.parse_instant(r.query_end)
+        inside = 0
+        for f in feats:
+            p = f.get("properties") if isinstance(f, dict) else None
+            ts = R.parse_instant(p.get("timestamp")) if isinstance(p, dict) else None
+            if ts is not None and lo <= ts <= hi:
+                inside += 1
+        want[r.fetch_id] = (True, len(feats), inside)
+    got = {r.fetch_id: (r.body_ok, r.n_features, r.n_in_range)
+           for r in landing.observation_source(spark, root).collect()}
+    assert got == want
