@@ -32,7 +32,7 @@ def validate_observations(spark: SparkSession, root: str, quarantine: str | None
                           .cast("long").alias("n_rows"))
     if quarantine is not None:
         out = materialize(spark, out, "observation_verdicts")
-        out.where(~F.col("accepted")).write.mode("overwrite").partitionBy("run_at").parquet(quarantine)
+        out.where(~F.col("accepted")).write.mode("errorifexists").partitionBy("run_at").parquet(quarantine)
     return out
 
 
@@ -76,8 +76,8 @@ def quarantine_report(spark: SparkSession, root: str, target: str | None = None)
     use_utc(spark)
     stations, batches = quarantined(spark, root)
     if target is not None:
-        stations.write.mode("overwrite").partitionBy("run_at").parquet(f"{target}/stations")
-        batches.write.mode("overwrite").partitionBy("run_at").parquet(f"{target}/observation_batches")
+        stations.write.mode("errorifexists").partitionBy("run_at").parquet(f"{target}/stations")
+        batches.write.mode("errorifexists").partitionBy("run_at").parquet(f"{target}/observation_batches")
     s = stations.groupBy("run_at", "reason").agg(F.count(F.lit(1)).alias("n_rejected"))
     b = batches.groupBy("run_at", "reason").agg(F.count(F.lit(1)).alias("n_rejected"))
     return (s.select("run_at", F.lit("station").alias("kind"), "reason", "n_rejected")

@@ -39,7 +39,7 @@ def weekly_avg_temperature_history(spark: SparkSession, root: str,
                    nf.mean_half_away(F.col("_cents"), F.col("_n")).alias("avg_temperature")))
     if target is None:
         return out
-    out.write.mode("overwrite").partitionBy("week_start").parquet(target)
+    out.write.mode("errorifexists").partitionBy("week_start").parquet(target)
     return spark.read.parquet(target).select("station_id", "week_start", "n_readings", "avg_temperature")
 
 
@@ -199,7 +199,7 @@ def rebuild_fact_by_date(spark: SparkSession, root: str, target: str | None = No
     target = target or scratch_path(spark, "fact_observation_by_date")
     fact = src.fact_observation(spark, root).withColumn("obs_date", tf.utc_date(TS))
     (fact.repartition("obs_date").sortWithinPartitions("station_sk", TS)
-     .write.mode("overwrite").partitionBy("obs_date").parquet(target))
+     .write.mode("errorifexists").partitionBy("obs_date").parquet(target))
     return spark.read.parquet(target).select("station_sk", TS, "temperature", "wind_speed",
                                              "humidity", "obs_date")
 

@@ -105,7 +105,7 @@ def repair_station_cursors(spark: SparkSession, root: str, target: str | None =
                .select("station_sk", "station_id", F.col("last_observation_at").alias("old_cursor"),
                        F.col("latest").alias("new_cursor")))
     if target is not None:
-        mg.update_cursors(dim, lagging).write.mode("overwrite").parquet(target)
+        mg.update_cursors(dim, lagging).write.mode("errorifexists").parquet(target)
     return lagging
 
 
@@ -118,7 +118,7 @@ def update_matching(spark: SparkSession, root: str, target: str | None = None) -
     out = mg.repaired_cursor(dim, src.fact_observation(spark, root))
     if target is None:
         return out
-    out.write.mode("overwrite").parquet(target)
+    out.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -192,8 +192,8 @@ def load_stations(spark: SparkSession, root: str, target: str | None = None,
     if target is None:
         return merged
     if quarantine is not None:
-        rejected.write.mode("overwrite").partitionBy("run_at").parquet(quarantine)
-    merged.write.mode("overwrite").parquet(target)
+        rejected.write.mode("errorifexists").partitionBy("run_at").parquet(quarantine)
+    merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -219,7 +219,7 @@ def upsert_returning(spark: SparkSession, root: str, run_at=defaults.RUN_AT,
     new_ids = updates.select("station_id").join(dim.select("station_id"), "station_id", "left_anti")
     merged = mg.upsert_stations(dim, updates, ky.assign_surrogate_keys(new_ids, dim, _parts(spark)))
     if target is not None:
-        merged.write.mode("overwrite").parquet(target)
+        merged.write.mode("errorifexists").parquet(target)
         merged = spark.read.parquet(target)
     return merged.join(updates.select("station_id"), "station_id", "left_semi").select(
         "station_id", "station_sk", "last_observation_at")

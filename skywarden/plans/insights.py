@@ -93,7 +93,7 @@ def station_insights(spark: SparkSession, root: str, as_of=defaults.AS_OF,
                    "max_wind_speed_change"))
     if target is None:
         return out
-    out.write.mode("overwrite").parquet(target)
+    out.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -122,7 +122,7 @@ def validate_station(spark: SparkSession, root: str, quarantine: str | None = No
     checked = pl.validated_stations(src.station_payloads(spark, root))
     out = checked.select("fetch_id", "requested_id", "run_at", "accepted", "reason")
     if quarantine is not None:
-        out.where(~F.col("accepted")).write.mode("overwrite").partitionBy("run_at").parquet(quarantine)
+        out.where(~F.col("accepted")).write.mode("errorifexists").partitionBy("run_at").parquet(quarantine)
     return out
 
 

@@ -98,6 +98,8 @@ def run_ingest(spark: SparkSession, landing_root: str, store_root: str,
     (appended.select(*FACT_COLUMNS).withColumn("obs_date", tf.utc_date(TS))
      .repartition("obs_date").sortWithinPartitions("station_sk", TS)
      .write.mode("append").partitionBy("obs_date").parquet(f"{store_root}/fact_observation"))
+    # The store's dimension is a table this library created (create_store); the
+    # checkpointed copy above no longer reads it, so replacing it is safe.
     dim_final.write.mode("overwrite").parquet(f"{store_root}/dim_station")
 
     report = ops.insight_report(src.load_requests(spark, landing_root),

@@ -105,8 +105,8 @@ def stream_station_load(spark: SparkSession, root: str, state: str,
     checkpoint_root(spark)
     if not _exists(spark, f"{state}/dim_station"):
         dim = src.dim_station(spark, root)
-        dim.write.mode("overwrite").parquet(f"{state}/dim_station_initial")
-        dim.write.mode("overwrite").parquet(f"{state}/dim_station")
+        dim.write.mode("errorifexists").parquet(f"{state}/dim_station_initial")
+        dim.write.mode("errorifexists").parquet(f"{state}/dim_station")
     stream = src.stream_table(spark, root, "station_payloads", max_files)
     _run_stream(stream, station_stream_handler(spark, state), f"{state}/_checkpoints/stations")
     return spark.read.parquet(f"{state}/dim_station")
@@ -189,7 +189,7 @@ def stream_observation_load(spark: SparkSession, root: str, state: str,
     if not _exists(spark, f"{state}/dim_station"):
         ingest.load_stations(spark, root, target=f"{state}/dim_station")
         fact = src.fact_observation(spark, root).withColumn("obs_date", tf.utc_date(TS))
-        fact.write.mode("overwrite").partitionBy("obs_date").parquet(f"{state}/fact_observation")
+        fact.write.mode("errorifexists").partitionBy("obs_date").parquet(f"{state}/fact_observation")
     stream = src.stream_table(spark, root, "observation_payloads", max_files)
     _run_stream(stream, observation_stream_handler(spark, root, state),
                 f"{state}/_checkpoints/observations")
