@@ -279,13 +279,14 @@ def starting_cursors(dim_after: DataFrame, read_fact, stations: DataFrame) -> Da
     ``read_fact(since)`` reads the stored readings from ``since`` (a Column) on.
     """
     cursors = dim_after.join(stations, "station_sk", "left_semi").select("station_sk", "last_observation_at")
-    lowest = cursors.agg(F.min("last_observation_at")).first()[0]
+    summary = cursors.agg(F.min("last_observation_at").alias("lowest"),
+                          F.count_if(F.col("last_observation_at").isNull()).alias("n_unset")).first()
+    lowest, n_unset = summary["lowest"], summary["n_unset"] or 0
     parts = []
     if lowest is not None:
         since = tf.instant(lowest)
         parts.append(read_fact(since).where(F.col(TS) >= since).select("station_sk", TS))
     unset = cursors.where(F.col("last_observation_at").isNull()).select("station_sk")
-    n_unset = unset.count()
     if 0 < n_unset <= MAX_LISTED_STATIONS:
         ids = [r.station_sk for r in unset.collect()]
         parts.append(read_fact(None).where(F.col("station_sk").isin(ids)).select("station_sk", TS))
