@@ -19,7 +19,6 @@ State lives in a folder of tables (the "state root"):
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
