@@ -160,7 +160,10 @@ def observation_stream_handler(spark: SparkSession, root: str, state: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         landings = pl.observation_landings(batch).checkpoint(eager=True)
         features = pl.observation_features(batch).checkpoint(eager=True)
-        checked = pl.validated_stations(src.station_payloads(spark, root)).checkpoint(eager=True)
+        # Only the station documents of this micro-batch's requests decide its stations.
+        requests = landings.select("request_id").distinct()
+        station_docs = src.station_payloads(spark, root).join(requests, "request_id", "left_semi")
+        checked = pl.validated_stations(station_docs).checkpoint(eager=True)
         dim = spark.read.parquet(f"{state}/dim_station")
         decisions, appended, final = ingest.observation_load(
             dim, ingest.fact_reader(spark, state), landings, features, checked)
