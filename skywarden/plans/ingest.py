@@ -391,3 +391,29 @@ def format_iso_timestamp(spark: SparkSession, root: str, run_at=defaults.RUN_AT)
     windows = plan_fetch_window(spark, root, run_at)
     return windows.select("station_id", tf.iso_utc_text("window_start").alias("start_text"),
                           tf.iso_utc_text("window_end").alias("end_text"))
+
+
+def resolve_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """The one instant each landed ingest run uses, for its fetch windows and its insights.
+
+    A run's clock is read once: ``as_of`` is the run's own instant, and its
+    request window opens ten minutes before.
+    """
+    use_utc(spark)
+    runs = src.station_payloads(spark, root).select("run_at").union(
+        src.observation_payloads(spark, root).select("run_at")).distinct()
+    return runs.select("run_at", F.col("run_at").alias("as_of"),
+                       tf.shift("run_at", seconds=-600).alias("requests_from"))
+
+
+def shift_timestamp(spark: SparkSession, root: str, run_at=defaults.RUN_AT) -> DataFrame:
+    """Fixed shifts of each station's cursor for the run at ``run_at``.
+
+    ``next_start`` is the cursor plus one second (where the next fetch starts);
+    ``first_load_start`` is the run minus seven days (used without a cursor).
+    """
+    use_utc(spark)
+    return src.dim_station(spark, root).select(
+        "station_id", "last_observation_at",
+        tf.shift("last_observation_at", seconds=1).alias("next_start"),
+        tf.shift(tf.instant(run_at), days=-7).alias("first_load_start"))
