@@ -1,6 +1,6 @@
 """Default instants used when a caller gives none.
 
-The insight jobs are parameterised by ``as_of`` (the instant the reference
+The insight jobs are parameterised by ``as_of`` (the instant that
 "now" stands for) and the planning jobs by ``run_at`` (the ingest run being
 planned). Passing the instant explicitly keeps results reproducible; these
 defaults describe the landed sample the jobs are usually pointed at: the

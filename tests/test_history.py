@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import decimal
 
-import landed_reference as R
+import landing_rules as R
 from skywarden.plans import history, ingest, landing, pipeline
 from skywarden.sources import tables as src
 

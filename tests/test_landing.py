@@ -6,7 +6,7 @@ import decimal
 
 import pytest
 
-import landed_reference as R
+import landing_rules as R
 from skywarden.plans import batches, landing
 
 CENT = decimal.Decimal("0.01")

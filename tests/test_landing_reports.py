@@ -8,7 +8,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-import landed_reference as R
+import landing_rules as R
 from skywarden.plans import batches, landing
 
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-import landed_reference as R
+import landing_rules as R
 import tables
 from skywarden.plans import ingest, pipeline
 from skywarden.sources import tables as src

@@ -49,7 +49,7 @@ def test_station_stream_resumes_after_a_stop(spark, data_dir, scratch):
 def test_hourly_counts_count_each_reading_once(spark, data_dir, scratch):
     landing = split_landing(spark, data_dir, scratch, "observation_payloads", 3)
     got = loads.stream_hourly_reading_counts(spark, landing, f"{scratch}/state", max_files=1)
-    import landed_reference as R
+    import landing_rules as R
     from collections import Counter
     seen = set()
     for row, _, f in R.features(f"{data_dir}/odd/observation_payloads.parquet"):
