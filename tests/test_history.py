@@ -66,3 +66,15 @@ def test_extract_measure_kinds(spark, data_dir):
     got = {(r.fetch_id, r.position, r.measure): (r.kind, r.value)
            for r in landing.extract_measure(spark, root).collect()}
     assert got == want
+
+
+def test_time_bounds_prune_date_partitions_of_a_store(spark, data_dir, scratch):
+    from skywarden.plans import insights
+    root, store = f"{data_dir}/sf0.001", f"{scratch}/store"
+    pipeline.create_store(spark, root, store)
+    for name in ["load_requests", "station_payloads", "observation_payloads"]:
+        src.read_table(spark, root, name).write.parquet(f"{store}/{name}")
+    df = insights.avg_temperature_last_week(spark, store)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(obs_date" in plan and "obs_date#" in plan
+    assert rows(df) == rows(insights.avg_temperature_last_week(spark, root))
