@@ -108,10 +108,14 @@ def test_explode_features_positions(spark, root):
     assert got == want
 
 
-def batch_reason(rows):
-    """First failing reason of one (requested_id, run_at) batch, window from the request bounds."""
+def batch_reason(rows, end=None):
+    """First failing reason of one (requested_id, run_at) batch.
+
+    The window runs from the smallest requested start to ``end``, by default
+    the largest requested end.
+    """
     start = min(R.parse_instant(r.query_start) for r in rows)
-    end = max(R.parse_instant(r.query_end) for r in rows)
+    end = end or max(R.parse_instant(r.query_end) for r in rows)
     flags, seen, n = set(), {}, 0
     for r in rows:
         if r.http_status != 200:
@@ -178,3 +182,22 @@ def test_observation_source_counts(spark, root):
     got = {r.fetch_id: (r.body_ok, r.n_features, r.n_in_range)
            for r in landing.observation_source(spark, root).collect()}
     assert got == want
+
+
+def test_quarantine_report(spark, root):
+    from collections import Counter
+    want = Counter()
+    for r in R.distinct(f"{root}/station_payloads.parquet").itertuples():
+        reason = station_reason(r)
+        if reason:
+            want[(r.run_at.tz_convert("UTC").tz_localize(None).to_pydatetime(), "station", reason)] += 1
+    groups = {}
+    for r in R.distinct(f"{root}/observation_payloads.parquet").itertuples():
+        run = r.run_at.tz_convert("UTC").tz_localize(None).to_pydatetime()
+        groups.setdefault((r.requested_id, run), []).append(r)
+    for (_, run), rows in groups.items():
+        reason, _ = batch_reason(rows, end=run)
+        if reason:
+            want[(run, "observations", reason)] += 1
+    got = {(r.run_at, r.kind, r.reason): r.n_rejected for r in batches.quarantine_report(spark, root).collect()}
+    assert got == dict(want)
