@@ -193,12 +193,15 @@ def rebuild_fact_by_date(spark: SparkSession, root: str, target: str | None = No
 
     The new table is written completely to ``target`` (a fresh folder below
     the checkpoint root when not given) before anything reads it; replacing
-    the old table is then a switch to the new location.
+    the old table is then a switch to the new location. Rows are range
+    partitioned on (date, station, time), so a busy day, or one station's
+    day, is split over several tasks while files stay clustered.
     """
     use_utc(spark)
     target = target or scratch_path(spark, "fact_observation_by_date")
     fact = src.fact_observation(spark, root).withColumn("obs_date", tf.utc_date(TS))
-    (fact.repartition("obs_date").sortWithinPartitions("station_sk", TS)
+    (fact.repartitionByRange("obs_date", "station_sk", TS)
+     .sortWithinPartitions("obs_date", "station_sk", TS)
      .write.mode("errorifexists").partitionBy("obs_date").parquet(target))
     return spark.read.parquet(target).select("station_sk", TS, "temperature", "wind_speed",
                                              "humidity", "obs_date")

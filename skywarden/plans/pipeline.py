@@ -70,7 +70,8 @@ def create_store(spark: SparkSession, source_root: str, store_root: str) -> None
     use_utc(spark)
     src.dim_station(spark, source_root).write.mode("errorifexists").parquet(f"{store_root}/dim_station")
     fact = src.fact_observation(spark, source_root).withColumn("obs_date", tf.utc_date(TS))
-    (fact.repartition("obs_date").sortWithinPartitions("station_sk", TS)
+    (fact.repartitionByRange("obs_date", "station_sk", TS)
+     .sortWithinPartitions("obs_date", "station_sk", TS)
      .write.mode("errorifexists").partitionBy("obs_date").parquet(f"{store_root}/fact_observation"))
 
 
@@ -96,7 +97,8 @@ def run_ingest(spark: SparkSession, landing_root: str, store_root: str,
      .write.mode("append").parquet(f"{quarantine}/observation_batches"))
 
     (appended.select(*FACT_COLUMNS).withColumn("obs_date", tf.utc_date(TS))
-     .repartition("obs_date").sortWithinPartitions("station_sk", TS)
+     .repartitionByRange("obs_date", "station_sk", TS)
+     .sortWithinPartitions("obs_date", "station_sk", TS)
      .write.mode("append").partitionBy("obs_date").parquet(f"{store_root}/fact_observation"))
     # The store's dimension is a table this library created (create_store); the
     # checkpointed copy above no longer reads it, so replacing it is safe.
