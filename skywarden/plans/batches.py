@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..functions import timefns as tf
 from ..operators import batches as bt
 from ..operators import joins as jn
 from ..operators import payloads as pl
@@ -116,8 +117,14 @@ def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
 def landed_reading_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Landed readings at instants already stored, and whether their values agree."""
     use_utc(spark)
-    landed = _landed_readings(spark, root, need_properties=True)
-    stored = src.fact_observation(spark, root).select(
+    landed = materialize(spark, _landed_readings(spark, root, need_properties=True), "landed_readings")
+    # Landed readings span a few days: read stored rows of that span only.
+    span = landed.agg(F.min(TS).alias("lo"), F.max(TS).alias("hi")).first()
+    if span["lo"] is None:
+        return spark.createDataFrame([], "fetch_id bigint, position int, station_sk bigint, "
+                                         "observation_timestamp timestamp, same_values boolean")
+    lo, hi = tf.instant(span["lo"]), tf.instant(span["hi"])
+    stored = src.fact_observation(spark, root, since=lo, until=hi).where(F.col(TS).between(lo, hi)).select(
         "station_sk", TS, *[F.col(c).alias(f"stored_{c}") for c in ["temperature", "wind_speed", "humidity"]])
     same = (F.col("temperature").eqNullSafe(F.col("stored_temperature"))
             & F.col("wind_speed").eqNullSafe(F.col("stored_wind_speed"))
