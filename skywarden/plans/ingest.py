@@ -1,9 +1,9 @@
 """Ingest jobs: station upserts, incremental observation loads, cursors and planning.
 
-Pure jobs return DataFrames. The ``*_into`` writers perform the same job
-against a store folder holding ``dim_station`` and ``fact_observation``: they
-materialise each new table before replacing the old one, because overwriting
-a path that the plan still reads would destroy it.
+Every job returns a DataFrame. Jobs with a ``target`` parameter also write the
+new table into that (fresh) folder; ``pipeline.run_ingest`` performs a whole
+run against a store, materialising each new table before it replaces the old
+one, because overwriting a path that the plan still reads would destroy it.
 """
 
 from __future__ import annotations
