@@ -21,9 +21,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import defaults
+from ..functions import numeric as nf
 from ..functions import timefns as tf
 from ..operators import insights as ops
 from ..operators import merge as mg
+from ..operators import series
 from ..session import checkpoint_root, materialize, use_utc
 from ..sources import tables as src
 from . import ingest
@@ -51,17 +53,82 @@ def _run(spark: SparkSession, landing_root: str, store_root: str):
     return dim_final, fact, decisions, appended, rejected_docs
 
 
-def station_ingest_run(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
-    """Every landed run applied in order, then both insights per requested id.
+def run_requests(requests: DataFrame, runs: DataFrame) -> DataFrame:
+    """``run_at, station_id``: the distinct non-blank ids requested for each run.
 
-    Returns one row per distinct requested id (as in the insight report),
-    computed over the dimension and facts as they stand after the load.
+    A request belongs to the run it was queued for, within the ten minutes
+    before the run's instant. ``runs`` has one row per run instant.
+    """
+    from ..functions.text import strip_space
+    from ..operators.joins import small_side
+    window = F.col("requested_at").between(tf.shift("run_at", seconds=-600), F.col("run_at"))
+    ids = requests.select("requested_at", strip_space("station_id").alias("station_id"))
+    return (ids.join(small_side(runs), window)
+            .where(F.col("station_id") != "").select("run_at", "station_id").distinct())
+
+
+def insights_per_run(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Both insights of each (run_at, station_sk) pair as of the run's instant.
+
+    ``facts`` carries ``loaded_at``: NULL for readings stored before the runs,
+    else the run that appended them; a run sees only readings loaded by then.
+    Each pair is joined to its station's readings (a busy station is split by
+    adaptive skew handling), then the week and trailing-window rules apply.
+    """
+    visible = F.col("loaded_at").isNull() | (F.col("loaded_at") <= F.col("run_at"))
+    seen = facts.join(pairs, "station_sk").where(visible)
+    monday = tf.monday_of("run_at")
+    week = (seen.where(F.col(TS).between(tf.shift(monday, days=-7), monday))
+            .groupBy("run_at", "station_sk")
+            .agg(F.count("temperature").alias("_n"),
+                 F.coalesce(F.sum((F.col("temperature") * 100).cast("long")), F.lit(0)).alias("_cents"))
+            .select("run_at", "station_sk", F.lit(True).alias("avg_found"),
+                    nf.mean_half_away(F.col("_cents"), F.col("_n")).alias("avg_temperature")))
+    recent = seen.where((F.col(TS) >= tf.shift("run_at", days=-7)) & F.col("wind_speed").isNotNull())
+    wind = (series.consecutive_changes(recent.select("run_at", "station_sk", TS, "wind_speed"),
+                                       ["run_at", "station_sk"], bucket_micros=tf.MICROS_PER_HOUR)
+            .groupBy("run_at", "station_sk")
+            .agg(F.max("change").cast("decimal(6,2)").alias("max_wind_speed_change"))
+            .withColumn("wind_found", F.lit(True)))
+    return (pairs.join(week, ["run_at", "station_sk"], "left")
+            .join(wind, ["run_at", "station_sk"], "left")
+            .select("run_at", "station_sk", F.coalesce("avg_found", F.lit(False)).alias("avg_found"),
+                    "avg_temperature", F.coalesce("wind_found", F.lit(False)).alias("wind_found"),
+                    "max_wind_speed_change"))
+
+
+def station_ingest_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed run applied in order, each followed by both insights for its requested ids.
+
+    One row per run and distinct requested id. Insights are taken at the run's
+    instant over the dimension after all station loads and the readings stored
+    by then (earlier history plus what this and earlier runs appended); ids
+    that name no station get both flags false.
     """
     use_utc(spark)
-    dim_final, fact, _, appended, _ = _run(spark, root, root)
+    dim_final, _, _, appended, _ = _run(spark, root, root)
     dim_final = materialize(spark, dim_final)
-    facts_after = fact.unionByName(materialize(spark, appended.select(*FACT_COLUMNS)))
-    return ops.insight_report(src.load_requests(spark, root), dim_final, facts_after, as_of)
+    appended = materialize(spark, appended)
+    runs = (src.station_payloads(spark, root).select("run_at")
+            .union(src.observation_payloads(spark, root).select("run_at")).distinct())
+    asked = run_requests(src.load_requests(spark, root), runs)
+    pairs = materialize(spark, asked.join(dim_final.select("station_id", "station_sk"), "station_id", "left"))
+    earliest = pairs.agg(F.min("run_at")).first()[0]
+    if earliest is None:
+        return spark.createDataFrame([], "run_at timestamp, station_id string, avg_found boolean, "
+                                         "avg_temperature decimal(7,2), wind_found boolean, "
+                                         "max_wind_speed_change decimal(6,2)")
+    # Readings older than a week before the first run's week cannot count.
+    since = tf.shift(tf.monday_of(tf.instant(earliest)), days=-7)
+    stored = (src.fact_observation(spark, root, since=since).where(F.col(TS) >= since)
+              .withColumn("loaded_at", F.lit(None).cast("timestamp")))
+    facts = stored.unionByName(appended.select(*FACT_COLUMNS, F.col("run_at").alias("loaded_at")))
+    found = insights_per_run(pairs.where(F.col("station_sk").isNotNull()).select("run_at", "station_sk"),
+                             facts)
+    return (pairs.join(found, ["run_at", "station_sk"], "left")
+            .select("run_at", "station_id", F.coalesce("avg_found", F.lit(False)).alias("avg_found"),
+                    "avg_temperature", F.coalesce("wind_found", F.lit(False)).alias("wind_found"),
+                    "max_wind_speed_change"))
 
 
 def create_store(spark: SparkSession, source_root: str, store_root: str) -> None:
@@ -127,6 +194,6 @@ def create_tables(spark: SparkSession, root: str, target: str | None = None) ->
     return table_scan(spark, target)
 
 
-def run_pipeline(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
+def run_pipeline(spark: SparkSession, root: str) -> DataFrame:
     """The ingest run end to end (alias of ``station_ingest_run``)."""
-    return station_ingest_run(spark, root, as_of)
+    return station_ingest_run(spark, root)

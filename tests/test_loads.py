@@ -156,3 +156,24 @@ def test_five_run_sequence(spark, tmp_path):
     assert dim[0].last_observation_at == facts[-1]
     temps = {r.temperature for r in src.fact_observation(spark, store).collect()}
     assert temps == {Decimal("1.00"), Decimal("2.00"), Decimal("5.00"), Decimal("6.00")}
+
+
+def test_ingest_run_reports_each_run_at_its_own_instant(spark, data_dir):
+    from skywarden.functions import timefns as tf
+    from skywarden.operators import insights as ops
+    root = f"{data_dir}/odd"
+    got = {}
+    for r in pipeline.station_ingest_run(spark, root).collect():
+        got.setdefault(r.run_at, set()).add(tuple(r)[1:])
+    inputs = ingest._observation_inputs(spark, root)
+    _, appended, _ = ingest.observation_load(*inputs)
+    dim_after = inputs[0]
+    stored = src.fact_observation(spark, root)
+    requests = src.load_requests(spark, root)
+    assert got
+    for run_at, rows in got.items():
+        run = tf.instant(run_at)
+        asked = requests.where(F.col("requested_at").between(tf.shift(run, seconds=-600), run))
+        seen = stored.unionByName(appended.where(F.col("run_at") <= run).select(*stored.columns))
+        want = {tuple(r) for r in ops.insight_report(asked, dim_after, seen, run_at).collect()}
+        assert rows == want
