@@ -38,29 +38,29 @@ def normalize_station_id(spark: SparkSession, root: str) -> DataFrame:
     return req.select("request_id", sid.alias("station_id"), (sid != "").alias("valid"))
 
 
-def planned_windows(dim: DataFrame, fact: DataFrame, requests: DataFrame, run_at) -> DataFrame:
+def planned_windows(dim: DataFrame, read_fact, requests: DataFrame, run_at) -> DataFrame:
     """Observation windows of the stations requested for the run at ``run_at``.
 
     Requests queued in the ten minutes up to the run count; the cursor is the
-    later of the stored cursor and the latest stored reading.
+    later of the stored cursor and the latest stored reading (read only from
+    the requested stations' smallest cursor on, see ``starting_cursors``).
     """
     run = tf.instant(run_at)
     ids = (requests.where(F.col("requested_at").between(tf.shift(run, seconds=-600), run))
            .select(tx.strip_space("station_id").alias("station_id"))
            .where(F.col("station_id") != "").distinct())
     stations = dim.join(ids, "station_id", "left_semi")
-    latest = fact.join(stations.select("station_sk"), "station_sk", "left_semi").transform(mg.latest_stored)
-    cursor = F.greatest(F.col("last_observation_at"), F.col("latest"))
-    return (stations.join(latest, "station_sk", "left")
+    cursors = starting_cursors(dim, read_fact, stations.select("station_sk"))
+    return (stations.join(cursors, "station_sk", "left")
             .select("station_id", "station_sk",
-                    F.coalesce(tf.shift(cursor, seconds=1), tf.shift(run, days=-7)).alias("window_start"),
+                    F.coalesce(tf.shift("cursor0", seconds=1), tf.shift(run, days=-7)).alias("window_start"),
                     run.alias("window_end")))
 
 
 def plan_fetch_window(spark: SparkSession, root: str, run_at=defaults.RUN_AT) -> DataFrame:
     """For each station requested for the run, the observation window to fetch."""
     use_utc(spark)
-    return planned_windows(src.dim_station(spark, root), src.fact_observation(spark, root),
+    return planned_windows(src.dim_station(spark, root), fact_reader(spark, root),
                            src.load_requests(spark, root), run_at)
 
 
