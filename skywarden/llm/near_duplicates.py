@@ -15,6 +15,7 @@ from .words import each_text, hashed_words, mixed, word_runs
 
 HALVES = 8  # half keys in each of the two collections; every pair of halves keys a table
 DEPTH = 2  # minhashes in a half key
+DRAWN = 6  # nodes of a table entry that lead besides the central one
 CHUNK = 1 << 15  # shingles hashed at once
 
 SKETCH = StructType([StructField("n_shingles", LongType()), StructField("set_key", LongType()),
@@ -114,7 +115,7 @@ def link_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) ->
 
     Documents with one set are linked at once and go on as one node. In each
     table entry the node that meets most others leads, and from the second time
-    on another one drawn by a hash. All others not linked with them yet are compared with them on their
+    on others drawn by hashes. All others not linked with them yet are compared with them on their
     full sets. Then the leaders leave, and entries whose nodes already belong
     together are dropped. This goes on while it finds links, so a group of n
     copies costs a few comparisons for each copy, not all n² pairs.
@@ -138,9 +139,9 @@ def link_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) ->
     members = members.withColumn("root", F.col("node"))
     links = roots = None
     while True:
-        orders = {"central": F.col("weight"), "drawn": F.xxhash64("table", "node")}
-        if roots is None:  # one leader links most copies, which saves comparing them with another
-            orders["drawn"] = orders["central"]
+        orders = {"central": F.col("weight")}
+        if roots is not None:  # the first leader has linked most copies, so few are left to compare
+            orders |= {f"drawn{i}": F.xxhash64(F.lit(i), "table", "node") for i in range(DRAWN)}
         leaders = members.groupBy("table").agg(*(
             F.max_by(what, by).alias(f"{name}_{what}") for name, by in orders.items()
             for what in ("node", "root")))
@@ -156,7 +157,7 @@ def link_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) ->
             break
         links = new if links is None else links.union(new)
         roots = materialize(spark, component_roots(links), "roots")
-        named = (led.where("node != central_node and node != drawn_node").select("table", "node", "weight").join(roots, "node", "left")
+        named = (led.where(~F.col("node").isin(*(F.col(f"{name}_node") for name in orders))).select("table", "node", "weight").join(roots, "node", "left")
                  .withColumn("root", F.coalesce("root", "node")))
         apart = named.groupBy("table").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         members = materialize(spark, named.join(apart, "table", "left_semi"), "members")
