@@ -1,7 +1,6 @@
 """JSON access over landed response bodies, using Spark's VARIANT type.
 
-A body is parsed once with ``try_parse_json``; malformed text gives NULL
-instead of failing the job. VARIANT keeps the JSON type of every value, so a
+Malformed text gives NULL instead of failing the job. VARIANT keeps the JSON type of every value, so a
 number can be told from a string (``"12.5"``, ``"NaN"``), an absent key from
 an explicit ``null``, and an object from other values.
 """
@@ -13,41 +12,44 @@ from pyspark.sql import Column, functions as F
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
-def parse_object(body: Column | str) -> Column:
-    """The body as VARIANT when the whole text is one JSON object, else NULL.
-
-    The brace check rejects other JSON values and trailing text after an
-    object, which the parser alone would accept.
-    """
-    b = F.col(body) if isinstance(body, str) else body
-    return F.when(object_shaped(b), F.try_parse_json(b))
-
-
-def object_shaped(body: Column) -> Column:
-    """The text, without surrounding JSON white space, starts with '{' and ends with '}'."""
-    trimmed = F.btrim(body, F.lit(" \t\r\n"))
-    return trimmed.startswith("{") & trimmed.endswith("}")
-
-
 # Strict RFC 8259 reading: no single quotes, no NaN/Infinity tokens.
-STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
-               "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_with(body: Column | str, fields_ddl: str) -> tuple[Column, Column]:
     """Read only ``fields_ddl`` (VARIANT leaves keep JSON types) from one JSON object.
 
     Returns ``(parsed struct, ok)``. ``ok`` is true when the whole text is one
-    syntactically valid JSON object; the parser still checks the syntax of the
-    fields it skips, so they are never materialised but a truncated or
-    malformed body is caught anywhere.
+    valid JSON object. The parser stops after the first value it is asked for,
+    so the text is read once as the only element of an array and once as the
+    only field of an object: text after the object breaks at least one of them.
+    Fields that aren't asked for are checked but never materialised.
     """
     b = F.col(body) if isinstance(body, str) else body
-    parsed = F.from_json(b, f"{fields_ddl}, _corrupt_record string", STRICT_JSON)
-    ok = object_shaped(b) & parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    element = F.from_json(F.concat(F.lit("["), b, F.lit("]")), f"array<struct<{fields_ddl}>>", STRICT_JSON)
+    field = F.from_json(F.concat(F.lit('{"body":'), b, F.lit("}")), "_unread string, _corrupt_record string",
+                        STRICT_JSON | {"columnNameOfCorruptRecord": "_corrupt_record"})
+    parsed = F.get(element, F.lit(0))
+    ok = (F.ltrim(b, F.lit(" \t\r\n")).startswith("{") & (F.size(element) == 1) & parsed.isNotNull()
+          & field["_corrupt_record"].isNull())
     return parsed, F.coalesce(ok, F.lit(False))
 
 
+def is_json_object(body: Column | str) -> Column:
+    """True when the whole text is one valid JSON object. Nothing is materialised."""
+    return parse_with(body, "_unread string")[1]
+
+
+def parse_object(body: Column | str) -> Column:
+    """The body as VARIANT when the whole text is one JSON object, else NULL.
+
+    Of a repeated key the last value counts, which needs the session setting
+    pinned by ``session.use_utc``.
+    """
+    b = F.col(body) if isinstance(body, str) else body
+    return F.when(is_json_object(b), F.try_parse_json(b))
+
+
 def get(v: Column, path: str, type_: str | None = None) -> Column:
     """Value at a JSON path (``$.a.b``); NULL when absent or of another type."""
     return F.try_variant_get(v, path, type_ or "variant")
@@ -93,12 +95,3 @@ def object_size(v: Column) -> Column:
     """
     m = F.try_variant_get(v, "$", "map<string,variant>")
     return F.when(m.isNotNull(), F.size(m))
-
-
-def is_json_object(body: Column | str) -> Column:
-    """True when the whole text is one syntactically valid JSON object.
-
-    Nothing is materialised: the strict reader only checks syntax.
-    """
-    _, ok = parse_with(body, "_unread string")
-    return ok

@@ -46,8 +46,9 @@ def round2_binary_cents(x: Column) -> Column:
 def cents_to_decimal(cents: Column, precision: int = 20) -> Column:
     """Whole hundredths as ``DECIMAL(precision, 2)``; NULL when out of range."""
     limit = 10.0 ** precision
-    whole = F.when(F.abs(cents) < F.lit(limit), cents.cast("long"))
-    return (whole.cast(f"decimal({precision},0)") / F.lit(100)).cast(f"decimal({precision},2)")
+    whole = F.when(F.abs(cents) < F.lit(9e18), cents.try_cast("long").cast(f"decimal({precision},0)")).when(
+        F.abs(cents) < F.lit(limit), cents.try_cast(f"decimal({precision},0)"))
+    return (whole / F.lit(100)).cast(f"decimal({precision},2)")
 
 
 def round2_binary(x: Column, precision: int = 20) -> Column:

@@ -19,7 +19,7 @@ EPOCH_MONDAY_MICROS = 4 * MICROS_PER_DAY
 
 # Full ISO-8601 date-time with an explicit offset: YYYY-MM-DDTHH:MM:SS,
 # optional fraction of 1 to 6 digits, then Z or +HH:MM / -HH:MM.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def to_micros(value) -> int:

@@ -1,25 +1,16 @@
 """Joins of fact-sized rows to the station dimension.
 
-The dimension grows with the number of stations, not with the readings, but
-nothing bounds it by construction. It is broadcast only after counting its
-rows; above the bound the join is a shuffle join, where adaptive execution
-splits a skewed station's partition.
+The dimension grows with the number of stations, so Spark chooses between a
+broadcast and a shuffle join by its size; adaptive execution splits the
+partition of a station with many readings.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
-
-# Largest dimension slice broadcast to every task (rows of a few narrow columns).
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+from pyspark.sql import DataFrame
 
 
 def with_station(facts: DataFrame, dim: DataFrame, columns: list[str], on: str = "station_sk",
                  how: str = "inner") -> DataFrame:
     """Join dimension ``columns`` onto fact-sized rows by ``on``."""
-    return facts.join(small_side(dim.select(on, *columns)), on, how)
+    return facts.join(dim.select(on, *columns), on, how)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from ..session import materialize
+
 
 def dense_positions(df: DataFrame, order_col: str, parts: int) -> DataFrame:
     """Add ``_position`` (1..n): the rank of each row by ``order_col`` (values unique).
@@ -17,8 +19,9 @@ def dense_positions(df: DataFrame, order_col: str, parts: int) -> DataFrame:
     single task, so no task ever sees all rows. The global rank does not
     depend on where the range boundaries fall.
     """
-    ranged = (df.repartitionByRange(max(1, parts), order_col)
-              .withColumn("_range", F.spark_partition_id()))
+    # Stored, as boundaries are sampled: computed twice they could differ and repeat ranks.
+    ranged = materialize(df.sparkSession, df.repartitionByRange(max(1, parts), order_col)
+                         .withColumn("_range", F.spark_partition_id()), "ranges")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(order_col)))
     sizes = local.groupBy("_range").agg(F.max("_local").alias("_size"))

@@ -14,6 +14,7 @@ from .. import schemas
 from ..functions import jsonfns as jf
 from ..functions import numeric as nf
 from ..functions import timefns as tf
+from ..session import use_utc
 
 # Measurement objects read from each observation feature, and their columns.
 MEASURES = [("temperature", "temperature"), ("windSpeed", "wind_speed"),
@@ -34,6 +35,7 @@ def station_documents(landed: DataFrame) -> DataFrame:
     (``array<double>``, NULL when geometry or coordinates is absent or null)
     and ``n_coordinates``.
     """
+    use_utc(landed.sparkSession)
     doc = F.col("_doc")
     props = jf.get(doc, "$.properties")
     name_v = jf.get(doc, "$.properties.name")
@@ -106,19 +108,20 @@ def station_rows(accepted_docs: DataFrame) -> DataFrame:
 def observation_bodies(landed: DataFrame) -> DataFrame:
     """Landings of the observations endpoint with ``body_ok`` and ``_features``.
 
-    Only each feature's ``properties`` is read, as VARIANT, which keeps the
-    JSON type of every value the jobs inspect; the rest of each body is
-    syntax-checked and skipped. (A feature that is not a JSON object makes
-    the body unreadable.) Not deduplicated: callers reduce to small
-    rows first, then deduplicate.
+    Only ``features`` is read, as VARIANT, which keeps the JSON type of every
+    value the jobs inspect and lets each feature be judged on its own; the rest
+    of each body is syntax-checked and skipped. ``features`` that is no array
+    counts as absent. Not deduplicated: callers reduce to small rows first,
+    then deduplicate.
     """
-    parsed, ok = jf.parse_with("body", "features array<struct<properties: variant>>")
+    use_utc(landed.sparkSession)
+    parsed, ok = jf.parse_with("body", "features variant")
     return landed.select(
         *_LANDING_META,
         tf.parse_iso_instant("query_start").alias("query_start_at"),
         tf.parse_iso_instant("query_end").alias("query_end_at"),
         ok.alias("body_ok"),
-        F.when(ok, parsed["features"]).alias("_features"))
+        F.when(ok, jf.get(parsed["features"], "$", "array<variant>")).alias("_features"))
 
 
 def observation_landings(landed: DataFrame) -> DataFrame:
@@ -175,7 +178,7 @@ def observation_features(landed: DataFrame) -> DataFrame:
     exploded = bodies.select(
         *_LANDING_META, "query_start_at", "query_end_at",
         F.posexplode("_features").alias("position", "_f"))
-    pv = F.col("_f.properties")
+    pv = jf.get(F.col("_f"), "$.properties")
     shaped = exploded.select(
         *_LANDING_META, "query_start_at", "query_end_at", "position",
         jf.object_size(pv).alias("_n_keys"),

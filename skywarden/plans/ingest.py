@@ -14,7 +14,6 @@ from .. import defaults
 from ..functions import text as tx
 from ..functions import timefns as tf
 from ..operators import incremental as inc
-from ..operators import joins as jn
 from ..operators import keys as ky
 from ..operators import merge as mg
 from ..operators import payloads as pl
@@ -260,22 +259,16 @@ def resolved_batches(landings: DataFrame, features: DataFrame, checked: DataFram
                 .groupBy("request_id").agg(F.min("station_id").alias("station_id"))
                 .join(dim_after.select("station_id", "station_sk"), "station_id")
                 .select("request_id", "station_sk"))
-    resolved = jn.small_side(resolved)
     return landings.join(resolved, "request_id"), features.join(resolved, "request_id")
 
 
-# Stations without a cursor whose stored history is checked through a pushed-down
-# IN filter (row-group skipping) rather than a join.
-MAX_LISTED_STATIONS = 10_000
-
-
 def starting_cursors(dim_after: DataFrame, read_fact, stations: DataFrame) -> DataFrame:
     """``station_sk, cursor0``: each batch station's cursor raised to its latest stored reading.
 
     Only readings at or after the smallest cursor of the batch stations can
     raise a cursor, so the stored table is read from that instant on (which
     prunes date partitions). Stations without a cursor need their whole
-    history; they are checked by station, listed in the scan filter when few.
+    history.
     ``read_fact(since)`` reads the stored readings from ``since`` (a Column) on.
     """
     cursors = dim_after.join(stations, "station_sk", "left_semi").select("station_sk", "last_observation_at")
@@ -287,10 +280,7 @@ def starting_cursors(dim_after: DataFrame, read_fact, stations: DataFrame) -> Da
         since = tf.instant(lowest)
         parts.append(read_fact(since).where(F.col(TS) >= since).select("station_sk", TS))
     unset = cursors.where(F.col("last_observation_at").isNull()).select("station_sk")
-    if 0 < n_unset <= MAX_LISTED_STATIONS:
-        ids = [r.station_sk for r in unset.collect()]
-        parts.append(read_fact(None).where(F.col("station_sk").isin(ids)).select("station_sk", TS))
-    elif n_unset > 0:
+    if n_unset:
         parts.append(read_fact(None).join(unset, "station_sk", "left_semi").select("station_sk", TS))
     if parts:
         stored = parts[0]

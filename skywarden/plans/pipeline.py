@@ -28,6 +28,7 @@ from ..operators import merge as mg
 from ..operators import series
 from ..session import checkpoint_root, materialize, use_utc
 from ..sources import tables as src
+from ..sources.versions import write_next
 from . import ingest
 
 TS = "observation_timestamp"
@@ -60,10 +61,9 @@ def run_requests(requests: DataFrame, runs: DataFrame) -> DataFrame:
     before the run's instant. ``runs`` has one row per run instant.
     """
     from ..functions.text import strip_space
-    from ..operators.joins import small_side
     window = F.col("requested_at").between(tf.shift("run_at", seconds=-600), F.col("run_at"))
     ids = requests.select("requested_at", strip_space("station_id").alias("station_id"))
-    return (ids.join(small_side(runs), window)
+    return (ids.join(runs, window)
             .where(F.col("station_id") != "").select("run_at", "station_id").distinct())
 
 
@@ -135,11 +135,11 @@ def create_store(spark: SparkSession, source_root: str, store_root: str) -> None
     """Create the store's tables from existing ones: the dimension, and the facts
     partitioned by UTC date and clustered by station and time."""
     use_utc(spark)
-    src.dim_station(spark, source_root).write.mode("errorifexists").parquet(f"{store_root}/dim_station")
     fact = src.fact_observation(spark, source_root).withColumn("obs_date", tf.utc_date(TS))
     (fact.repartitionByRange("obs_date", "station_sk", TS)
      .sortWithinPartitions("obs_date", "station_sk", TS)
      .write.mode("errorifexists").partitionBy("obs_date").parquet(f"{store_root}/fact_observation"))
+    write_next(src.dim_station(spark, source_root), f"{store_root}/dim_station")
 
 
 def run_ingest(spark: SparkSession, landing_root: str, store_root: str,
@@ -167,14 +167,13 @@ def run_ingest(spark: SparkSession, landing_root: str, store_root: str,
      .repartitionByRange("obs_date", "station_sk", TS)
      .sortWithinPartitions("obs_date", "station_sk", TS)
      .write.mode("append").partitionBy("obs_date").parquet(f"{store_root}/fact_observation"))
-    # The store's dimension is a table this library created (create_store); the
-    # checkpointed copy above no longer reads it, so replacing it is safe.
-    dim_final.write.mode("overwrite").parquet(f"{store_root}/dim_station")
+    # A new version, which counts once it is complete: keys and cursors are never missing.
+    write_next(dim_final, f"{store_root}/dim_station")
 
     report = ops.insight_report(src.load_requests(spark, landing_root),
                                 src.dim_station(spark, store_root),
                                 src.fact_observation(spark, store_root), as_of)
-    report.write.mode("overwrite").parquet(f"{store_root}/insight_report")
+    write_next(report, f"{store_root}/insight_report")
     return {"appended": appended.count(), "batches": decisions.count(),
             "rejected_batches": decisions.where(~F.col("accepted")).count()}
 

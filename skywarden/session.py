@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 # adaptive execution for runtime re-planning and skew handling.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -28,9 +29,10 @@ def build_session(app_name: str = "skywarden", master: str | None = None,
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session clock to UTC; calendar weeks and days are UTC."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Pin what results depend on: the UTC clock, and the last value of a repeated JSON key."""
+    for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"):
+        if spark.conf.get(key, None) != JOB_CONF[key]:
+            spark.conf.set(key, JOB_CONF[key])
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -44,13 +46,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-        # A single-machine session: its one executor shares the driver's disk.
-        import tempfile
-        root = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
@@ -61,24 +57,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
-
-
 def materialize(spark: SparkSession, df, name: str = "stage"):
     """Compute ``df`` once for several consumers, cutting its lineage.
 
-    With a shared checkpoint folder the rows are written there as a Parquet
-    table and read back: the lineage ends at that table, a lost executor costs
-    nothing, and later plans see exact file statistics. Without one the rows
-    are persisted (memory, spilling to disk) and recomputed from lineage if an
-    executor is lost.
+    The rows are written to the shared checkpoint folder as a Parquet table
+    and read back: a lost executor costs nothing, and later plans see exact
+    file statistics.
     """
-    if has_checkpoint_dir(spark):
-        path = scratch_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    from pyspark import StorageLevel
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

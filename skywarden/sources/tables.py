@@ -1,7 +1,7 @@
 """Declared-schema access to the stored and landed tables.
 
 A table lives below a root folder either as ``<root>/<name>.parquet`` (one file
-or folder) or as ``<root>/<name>/``. Reads always pass the declared schema so
+or folder) or as ``<root>/<name>/``, which may hold versions. Reads always pass the declared schema so
 types never depend on inference, and filters and projections applied later
 reach the Parquet scan.
 """
@@ -13,15 +13,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
+from .versions import latest_path, path_exists
 
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` below ``root``."""
     root = root.rstrip("/")
     candidate = f"{root}/{name}.parquet"
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return f"{root}/{name}"
+    spark = SparkSession.active()
+    return candidate if path_exists(spark, candidate) else latest_path(spark, f"{root}/{name}")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -2,16 +2,16 @@
 
 Landed responses are read as a stream of files. Each micro-batch is handled
 in ``foreachBatch`` with the same DataFrame operators as the batch jobs, and
-writes its outputs into per-batch folders (``batch_id=N``), overwriting them
-on a replay; together with the query checkpoint, a restarted stream resumes
+writes its outputs once, into per-batch folders (``batch_id=N``); together with the query checkpoint, a restarted stream resumes
 after the last committed batch and every landed file counts once.
 
 State lives in a folder of tables (the "state root"):
 
 * ``accepted_stations`` - accepted station documents, one row per landing;
 * ``quarantine/...``    - rejected documents and batches with reasons;
-* ``dim_station``       - the current dimension (replaced after each batch,
-  from a checkpointed copy);
+* ``dim_station``       - the dimension, a new version after each batch;
+* ``decided``           - what each micro-batch of observations does, stored
+  before it is done, so that a batch that runs again does the same;
 * ``readings``          - distinct landed readings (hourly counts);
 * ``fact_observation``  - stored readings, partitioned by UTC date;
 * ``appended``          - readings appended per batch (observation load).
@@ -19,7 +19,6 @@ State lives in a folder of tables (the "state root"):
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions import timefns as tf
@@ -29,28 +28,27 @@ from ..operators import payloads as pl
 from ..plans import ingest
 from ..session import checkpoint_root, scratch_path, use_utc
 from ..sources import tables as src
+from ..sources import versions as vs
 
 TS = "observation_timestamp"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:  # a folder that was never written reads as missing
-        return False
-
-
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows; a replay of the batch overwrites its folder."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    """Write one micro-batch's rows, unless the batch did so before it was stopped."""
+    vs.write_once(df, f"{path}/batch_id={batch_id}")
 
 
-def _replace(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` over ``path`` after checkpointing it, so it no longer reads ``path``."""
-    frozen = df.checkpoint(eager=True)
-    frozen.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def _add_readings(rows: DataFrame, state: str) -> None:
+    """Append the readings the store lacks; only the time span of ``rows`` is compared."""
+    spark = rows.sparkSession
+    bounds = rows.agg(F.min(TS).alias("first"), F.max(TS).alias("last")).first()
+    if bounds["first"] is None:
+        return
+    if vs.path_exists(spark, f"{state}/fact_observation"):
+        stored = src.fact_observation(spark, state, tf.instant(bounds["first"]), tf.instant(bounds["last"]))
+        rows = rows.join(stored.select("station_sk", TS), ["station_sk", TS], "left_anti")
+    (rows.withColumn("obs_date", tf.utc_date(TS)).repartitionByRange("obs_date", "station_sk", TS)
+     .write.mode("append").partitionBy("obs_date").parquet(f"{state}/fact_observation"))
 
 
 def _run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -76,20 +74,23 @@ def station_stream_handler(spark: SparkSession, state: str):
         # the outcome depends only on the documents, not on how they were batched.
         history = (spark.read.parquet(f"{state}/accepted_stations").drop("batch_id")
                    .distinct().join(touched, "station_id", "left_semi"))
-        agreed, _ = ingest.station_run_values(history)
+        agreed, disagreed = ingest.station_run_values(history)
+        _write_batch(disagreed, f"{state}/quarantine/station_conflicts", batch_id)
         latest = (agreed.groupBy("station_id")
                   .agg(F.max_by(F.struct(*ingest.STATION_VALUES), F.col("run_at")).alias("v"))
                   .select("station_id", "v.*"))
-        dim = spark.read.parquet(f"{state}/dim_station")
+        dim = vs.read_latest(spark, f"{state}/dim_station")
         rejected_everywhere = touched.join(latest.select("station_id"), "station_id", "left_anti")
-        # Stations whose every run is now rejected go back to their stored values.
+        # Stations whose every run is now rejected go back to their stored values, new ones go.
         base = spark.read.parquet(f"{state}/dim_station_initial")
         restore = base.join(rejected_everywhere, "station_id", "left_semi").select(
             "station_id", *ingest.STATION_VALUES)
         updates = latest.unionByName(restore)
         new_ids = updates.select("station_id").join(dim.select("station_id"), "station_id", "left_anti")
         new_keys = ky.assign_surrogate_keys(new_ids, dim, spark.sparkContext.defaultParallelism)
-        _replace(spark, mg.upsert_stations(dim, updates, new_keys), f"{state}/dim_station")
+        withdrawn = rejected_everywhere.join(base.select("station_id"), "station_id", "left_anti")
+        vs.write_next(mg.upsert_stations(dim, updates, new_keys).join(withdrawn, "station_id", "left_anti")
+                      .select(*dim.columns), f"{state}/dim_station")
     return handle
 
 
@@ -102,13 +103,13 @@ def stream_station_load(spark: SparkSession, root: str, state: str,
     """
     use_utc(spark)
     checkpoint_root(spark)
-    if not _exists(spark, f"{state}/dim_station"):
+    if not vs.has_version(spark, f"{state}/dim_station"):
         dim = src.dim_station(spark, root)
-        dim.write.mode("errorifexists").parquet(f"{state}/dim_station_initial")
-        dim.write.mode("errorifexists").parquet(f"{state}/dim_station")
+        vs.write_once(dim, f"{state}/dim_station_initial")
+        vs.write_next(dim, f"{state}/dim_station")
     stream = src.stream_table(spark, root, "station_payloads", max_files)
     _run_stream(stream, station_stream_handler(spark, state), f"{state}/_checkpoints/stations")
-    return spark.read.parquet(f"{state}/dim_station")
+    return vs.read_latest(spark, f"{state}/dim_station")
 
 
 def streaming_station_load(spark: SparkSession, root: str) -> DataFrame:
@@ -126,7 +127,7 @@ def readings_handler(spark: SparkSession, state: str):
         readings = (feats.select("requested_id", TS, tf.utc_date(TS).alias("obs_date"))
                     .distinct().checkpoint(eager=True))
         seen_path = f"{state}/readings"
-        if _exists(spark, seen_path):
+        if vs.path_exists(spark, seen_path):
             seen = spark.read.parquet(seen_path).select("requested_id", TS, "obs_date")
             # Only the dates this batch touches are compared (partition pruning).
             readings = readings.join(seen, ["requested_id", TS, "obs_date"], "left_anti")
@@ -141,7 +142,7 @@ def stream_hourly_reading_counts(spark: SparkSession, root: str, state: str,
     checkpoint_root(spark)
     stream = src.stream_table(spark, root, "observation_payloads", max_files)
     _run_stream(stream, readings_handler(spark, state), f"{state}/_checkpoints/readings")
-    if not _exists(spark, f"{state}/readings"):
+    if not vs.path_exists(spark, f"{state}/readings"):
         return spark.createDataFrame([], "requested_id string, hour_start timestamp, n_readings bigint")
     seen = spark.read.parquet(f"{state}/readings")
     return (seen.groupBy("requested_id", tf.hour_of(TS).alias("hour_start"))
@@ -155,27 +156,35 @@ def streaming_hourly_reading_counts(spark: SparkSession, root: str) -> DataFrame
 
 # --- observation load --------------------------------------------------------
 
+def _decide_batch(spark: SparkSession, root: str, state: str, dim: DataFrame, batch: DataFrame, target: str) -> None:
+    """Store a micro-batch's decisions, the rows it appends and its cursors; the cursors come last."""
+    landings = pl.observation_landings(batch).checkpoint(eager=True)
+    features = pl.observation_features(batch).checkpoint(eager=True)
+    # Only the station documents of this micro-batch's requests decide its stations.
+    requests = landings.select("request_id").distinct()
+    station_docs = src.station_payloads(spark, root).join(requests, "request_id", "left_semi")
+    checked = pl.validated_stations(station_docs).checkpoint(eager=True)
+    decisions, appended, final = ingest.observation_load(
+        dim, ingest.fact_reader(spark, state), landings, features, checked)
+    for name, table in (("batches", decisions), ("rows", appended), ("cursors", final)):
+        vs.write_once(table, f"{target}/{name}")
+
+
 def observation_stream_handler(spark: SparkSession, root: str, state: str):
     """``foreachBatch`` function running the incremental load on each micro-batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landings = pl.observation_landings(batch).checkpoint(eager=True)
-        features = pl.observation_features(batch).checkpoint(eager=True)
-        # Only the station documents of this micro-batch's requests decide its stations.
-        requests = landings.select("request_id").distinct()
-        station_docs = src.station_payloads(spark, root).join(requests, "request_id", "left_semi")
-        checked = pl.validated_stations(station_docs).checkpoint(eager=True)
-        dim = spark.read.parquet(f"{state}/dim_station")
-        decisions, appended, final = ingest.observation_load(
-            dim, ingest.fact_reader(spark, state), landings, features, checked)
-        decisions = decisions.checkpoint(eager=True)
-        appended = appended.checkpoint(eager=True)
-        _write_batch(decisions.where(~F.col("accepted")), f"{state}/quarantine/observation_batches",
-                     batch_id)
-        _write_batch(appended, f"{state}/appended", batch_id)
-        rows = appended.select("station_sk", TS, "temperature", "wind_speed", "humidity")
-        (rows.withColumn("obs_date", tf.utc_date(TS)).write.mode("append")
-         .partitionBy("obs_date").parquet(f"{state}/fact_observation"))
-        _replace(spark, mg.update_cursors(dim, final), f"{state}/dim_station")
+        decided = f"{state}/decided/{batch_id}"
+        dim = vs.read_latest(spark, f"{state}/dim_station")
+        if not vs.is_complete(spark, f"{decided}/cursors"):
+            _decide_batch(spark, root, state, dim, batch, decided)
+        # From here on everything follows from what was decided, so a batch that
+        # runs again after a stop repeats nothing and loses nothing.
+        decisions, rows, cursors = (spark.read.parquet(f"{decided}/{name}").distinct() for name in ("batches", "rows", "cursors"))
+        _write_batch(decisions.where(~F.col("accepted")), f"{state}/quarantine/observation_batches", batch_id)
+        _write_batch(rows, f"{state}/appended", batch_id)
+        rows = rows.select("station_sk", TS, "temperature", "wind_speed", "humidity")
+        _add_readings(rows, state)
+        vs.write_next(mg.update_cursors(dim, cursors), f"{state}/dim_station")
     return handle
 
 
@@ -188,19 +197,19 @@ def stream_observation_load(spark: SparkSession, root: str, state: str,
     """
     use_utc(spark)
     checkpoint_root(spark)
-    if not _exists(spark, f"{state}/dim_station"):
-        ingest.load_stations(spark, root, target=f"{state}/dim_station")
-        fact = src.fact_observation(spark, root).withColumn("obs_date", tf.utc_date(TS))
-        fact.write.mode("errorifexists").partitionBy("obs_date").parquet(f"{state}/fact_observation")
+    if not vs.has_version(spark, f"{state}/dim_station"):
+        _add_readings(src.fact_observation(spark, root), state)
+        # The dimension comes last: once it is there, the store is complete.
+        vs.write_next(ingest.load_stations(spark, root), f"{state}/dim_station")
     stream = src.stream_table(spark, root, "observation_payloads", max_files)
     _run_stream(stream, observation_stream_handler(spark, root, state),
                 f"{state}/_checkpoints/observations")
-    if not _exists(spark, f"{state}/appended"):
+    if not vs.path_exists(spark, f"{state}/appended"):
         return spark.createDataFrame([], "station_sk bigint, observation_timestamp timestamp, "
                                          "temperature decimal(5,2), wind_speed decimal(5,2), "
                                          "humidity decimal(5,2)")
     return spark.read.parquet(f"{state}/appended").select(
-        "station_sk", TS, "temperature", "wind_speed", "humidity")
+        "station_sk", TS, "temperature", "wind_speed", "humidity").distinct()
 
 
 def streaming_observation_load(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import landing_rules as R
 import tables
+from skywarden.sources.versions import write_next
 from skywarden.plans import ingest, pipeline
 from skywarden.sources import tables as src
 
@@ -147,7 +148,7 @@ def test_five_run_sequence(spark, tmp_path):
     # A stop after the append left the cursor behind; the next run repairs it.
     stale = src.dim_station(spark, store).withColumn(
         "last_observation_at", F.lit(tables.ts("2024-01-23 11:00:00"))).checkpoint(eager=True)
-    stale.write.mode("overwrite").parquet(f"{store}/dim_station")
+    write_next(stale, f"{store}/dim_station")
     good = [("2024-01-23T12:00:00Z", 6.0)]
     land(spark, str(tmp_path / "r5"), 5, "2024-01-24 16:00:00", station_body("Beta"), obs_body(good))
     pipeline.run_ingest(spark, str(tmp_path / "r5"), store)
