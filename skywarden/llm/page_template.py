@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -107,59 +107,50 @@ def page_blocks(page: str) -> Iterator[Block]:
     yield from flush()
 
 
-def page_tokens(page: str) -> list[tuple[str, str, int, int]]:
-    """``path, text, n, chars`` of a page's tokens: each element around text, and each block itself.
-
-    For an element (empty ``text``), ``n`` is 1 and ``chars`` the length of the unlinked text inside it.
-    """
-    inside: Counter[str] = Counter()
-    blocks: Counter[tuple[str, str]] = Counter()
+def page_tokens(page: str) -> list[tuple[str, int, int]]:
+    """``path, n, chars`` of each element around text: its text blocks, and the unlinked text in them."""
+    inside = {"": [0, 0]}
     for path, text, linked in page_blocks(page):
         for depth in range(len(path) + 1):
-            inside[">".join(path[:depth])] += max(0, len(text) - linked)
-        blocks[">".join(path), text] += 1
-    inside.setdefault("", 0)
-    return ([(path, "", 1, chars) for path, chars in inside.items()]
-            + [(path, text, n, len(text)) for (path, text), n in blocks.items()])
-
-
-def deduce_template(tokens: list[dict], pages: int, least: int = 8) -> tuple[str, list[str]]:
-    """Path of the element that holds the articles of a host, and the texts that belong to its template.
-
-    ``tokens`` are those on at least half of the host's pages. Tokens with one
-    occurrence vector form a class. Elements give the nesting: a class lies
-    inside another if its paths do. From the root, the template is followed
-    into the nested class whose element keeps nine tenths of the unlinked text;
-    where none does, the text is spread over slots of that element. Texts in
-    classes that at least four fifths of ``least`` pages or more share are part
-    of the template, not of a slot.
+            own = inside.setdefault(">".join(path[:depth]), [0, 0])
+            own[0] += 1
+            own[1] += max(0, len(text) - linked)
+    return [(path, n, chars) for path, (n, chars) in inside.items()]
+
+
+def deduce_template(tokens: list[dict]) -> str:
+    """Path of the element that holds the articles of a host.
+
+    ``tokens`` are the elements on at least half of the host's pages. Those
+    with one occurrence vector form a class, and are nested one in another
+    without text between them; classes nest as their paths do. From the root,
+    the template is followed into each nested class that keeps nine tenths of
+    the unlinked text. The last one's innermost element has the text in slots
+    of its own. Repeating items such as paragraphs are slots, not templates.
     """
     classes = defaultdict(list)
     for token in tokens:
-        classes[token["vector"], token["pages"]].append(token)
-    inner = sorted((token["path"].count(">") + bool(token["path"]), token["path"], token["chars"])
-                   for members in classes.values() for token in members if not token["text"])
-    main, mass = "", max((chars for _, path, chars in inner if not path), default=0)
-    for _, path, chars in inner:
-        nested = path and (not main or path.startswith(main + ">"))
-        # Text blocks themselves (paragraphs) repeat inside the element that is looked for.
-        if nested and chars >= 0.9 * mass and path.rpartition(">")[2].partition(".")[0] not in ITEMS:
-            main = path
-    fixed = [token["text"] for (_, shared), members in classes.items() if pages >= least and shared >= 0.8 * pages
-             for token in members if token["text"]]
-    return main, sorted(fixed)
-
-
-def article_text(page: str, main: str | None, fixed: list[str] | None) -> str:
-    """Blocks of ``page`` inside the element ``main``, or of all elements if it isn't there, without ``fixed`` texts."""
+        last = token["path"].rpartition(">")[2].partition(".")[0]
+        if last not in ITEMS:
+            classes[token["vector"], token["pages"]].append((token["path"].count(">") + bool(token["path"]), token["path"], token["chars"]))
+    mass = max((token["chars"] for token in tokens if not token["path"]), default=0)
+    main = ""
+    for members in sorted(map(sorted, classes.values())):
+        for _, path, chars in members:
+            if path and chars >= 0.9 * mass and (not main or path.startswith(main + ">")):
+                main = path
+    return main
+
+
+def article_text(page: str, main: str | None) -> str:
+    """Blocks of ``page`` inside the element ``main``, or of all elements if it isn't there."""
     blocks = [(">".join(path), text) for path, text, _ in page_blocks(page)]
     own = [text for path, text in blocks if not main or path == main or path.startswith(main + ">")]
-    fixed = set(fixed or ())
-    return "\n".join(text for text in own or [text for _, text in blocks] if text not in fixed)
+    return "\n".join(own or [text for _, text in blocks])
 
 
 def fit_templates(pages: DataFrame) -> DataFrame:
-    """``host, main, fixed``: the template of every host, from all of its pages.
+    """``host, main``: the element that holds the articles of every host, from all of its pages.
 
     ``pages`` has ``host`` and ``html``. A token's occurrence vector is kept as
     an exclusive-or of hashes of page and count, which adds up in every task;
@@ -175,26 +166,23 @@ def fit_templates(pages: DataFrame) -> DataFrame:
                         for token in page_tokens(text or "")]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.string(), pa.int64(), pa.string(),
-                                                                                 pa.string(), pa.int64(), pa.int64()))],
-                    ["host", "page", "path", "text", "n", "chars"])
+                                                                                 pa.int64(), pa.int64()))],
+                    ["host", "page", "path", "n", "chars"])
 
     counted = (pages.select("host", F.xxhash64("html").alias("page"), "html")
-               .mapInArrow(tokens, "host string, page long, path string, text string, n long, chars long")
-               .groupBy("host", "path", "text")
-               .agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.sum("chars").alias("chars"))
-               .where("pages > 1 or text = ''"))
+               .mapInArrow(tokens, "host string, page long, path string, n long, chars long")
+               .groupBy("host", "path")
+               .agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.sum("chars").alias("chars")))
     counted = materialize(pages.sparkSession, counted, "tokens")
-    sizes = counted.where("path = '' and text = ''").select("host", F.col("pages").alias("size"))
+    sizes = counted.where("path = ''").select("host", F.col("pages").alias("size"))
     shared = counted.join(sizes, "host").where(F.col("pages") * 2 >= F.col("size"))
 
-    @F.udf("struct<main: string, fixed: array<string>>")
-    def template(found, size):
-        return deduce_template([row.asDict() for row in found], size)
+    @F.udf("string")
+    def template(found):
+        return deduce_template([row.asDict() for row in found])
 
-    gathered = shared.groupBy("host").agg(F.collect_list(F.struct("path", "text", "pages", "vector", "chars")).alias("found"),
-                                          F.first("size").alias("size"))
-    return materialize(pages.sparkSession, gathered.select("host", template("found", "size").alias("t"))
-                       .select("host", "t.*"), "templates")
+    gathered = shared.groupBy("host").agg(F.collect_list(F.struct("path", "pages", "vector", "chars")).alias("found"))
+    return materialize(pages.sparkSession, gathered.select("host", template("found").alias("main")), "templates")
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -207,15 +195,14 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     outside of marked surroundings. A column already called ``text`` is replaced.
     """
     @F.arrow_udf(StringType())
-    def text_of(htmls: pa.Array, mains: pa.Array, fixed: pa.Array) -> pa.Array:
-        return pa.array([article_text(page.as_py() or "", main.as_py(), texts.as_py())
-                         for page, main, texts in zip(htmls, mains, fixed)], pa.string())
+    def text_of(htmls: pa.Array, mains: pa.Array) -> pa.Array:
+        return pa.array([article_text(page.as_py() or "", main.as_py()) for page, main in zip(htmls, mains)], pa.string())
 
     hosted = pages.withColumn("_host", url_host(F.col("url")))
     templates = fit_templates(hosted.select(F.col("_host").alias("host"), "html"))
-    templates = templates.select(F.col("host").alias("_host"), F.col("main").alias("_main"), F.col("fixed").alias("_fixed"))
-    return (hosted.join(templates, "_host", "left").withColumn("text", text_of("html", "_main", "_fixed"))
-            .drop("_host", "_main", "_fixed"))
+    templates = templates.select(F.col("host").alias("_host"), F.col("main").alias("_main"))
+    return (hosted.join(templates, "_host", "left").withColumn("text", text_of("html", "_main"))
+            .drop("_host", "_main"))
 
 
 def page_articles(spark: SparkSession, root: str) -> DataFrame:
