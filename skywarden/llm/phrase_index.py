@@ -72,7 +72,10 @@ def phrase_starts(postings: DataFrame, phrases: DataFrame, rarest: int = 3) -> D
     chosen = (slots.join(counts, "term", "left").na.fill(0, ["n"])
               .withColumn("rank", F.row_number().over(by_rarity)).where(F.col("rank") <= rarest)
               .withColumn("needed", F.count("*").over(Window.partitionBy("phrase"))))
-    named = postings.join(chosen.select("term", "phrase", "offset", "needed"), "term")
+    chosen = materialize(postings.sparkSession, chosen.select("term", "phrase", "offset", "needed"), "chosen")
+    # Most postings are of frequent words, which few phrases need: leave them out before anything is shuffled.
+    needed = materialize(postings.sparkSession, chosen.select("term").distinct(), "needed")
+    named = postings.join(needed, "term", "left_semi").join(chosen, "term")
     return (named.groupBy("_id", "_text", "phrase", (F.col("pos") - F.col("offset")).alias("start"))
             .agg(F.count("*").alias("named"), F.first("needed").alias("needed"))
             .where("named = needed and start >= 0").select("_id", "_text", "phrase", "start"))
