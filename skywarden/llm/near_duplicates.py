@@ -87,19 +87,48 @@ def similar(a: Column, b: Column, percent: int) -> Column:
 
 
 def _shared_tables(nodes: DataFrame) -> DataFrame:
-    """``table, node, weight`` for every table entry that holds several nodes.
+    """``table, node, weight, n_shingles`` for every table entry that holds several nodes.
 
     ``weight`` grows with the number of nodes a node meets in all tables; its
     last bits differ between nodes.
     """
     spark = nodes.sparkSession
-    entries = (nodes.select("node", "right", F.posexplode("left").alias("i", "l"))
-               .select("node", "i", "l", F.posexplode("right").alias("j", "r"))
-               .select("node", F.xxhash64("i", "j", "l", "r").alias("table")))
+    # A table key can only be shared if both of its halves are, so halves of one node go first.
+    halves = (nodes.select("node", F.posexplode(F.concat("left", "right")).alias("at", "key"))
+              .select("node", "at", F.xxhash64("at", "key").alias("half")).repartition("half"))
+    common = halves.groupBy("half").agg(F.count("*").alias("size")).where("size > 1")
+    kept = (halves.join(common, "half", "left_semi").groupBy("node")
+            .agg(F.collect_list(F.when(F.col("at") < HALVES, F.col("half"))).alias("left"),
+                 F.collect_list(F.when(F.col("at") >= HALVES, F.col("half"))).alias("right")))
+    entries = (kept.select("node", "right", F.explode("left").alias("l"))
+               .select("node", "l", F.explode("right").alias("r"))
+               .select("node", F.xxhash64("l", "r").alias("table")).repartition("table"))
     crowded = entries.groupBy("table").agg(F.count("*").alias("size")).where("size > 1")
     shared = materialize(spark, entries.join(crowded, "table"), "tables")
     weights = shared.groupBy("node").agg((F.sum("size") * 1024 + F.pmod("node", F.lit(1024))).alias("weight"))
-    return materialize(spark, shared.drop("size").join(weights, "node"), "members")
+    return materialize(spark, shared.drop("size").join(weights, "node").join(nodes.select("node", "n_shingles"), "node"), "members")
+
+
+def _sizes_fit(percent: int) -> Column:
+    """Whether the sets of a node and of leader ``l`` are close enough in size to be linked at all."""
+    sizes = F.col("n_shingles"), F.col("l.n_shingles")
+    return 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The links ``a, b`` among pairs of a ``node`` and its ``leader``, confirmed on full sets."""
+    both = (pairs.join(sets.withColumnRenamed("set", "_own"), "node")
+            .join(sets.withColumnRenamed("node", "leader"), "leader"))
+    checked = both.select("node", "leader", similar(F.col("_own"), F.col("set"), percent).alias("alike"))
+    return materialize(pairs.sparkSession, checked.where("alike").select(F.col("node").alias("a"), F.col("leader").alias("b")), "links")
+
+
+def _still_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members with their current roots, without the table entries that have one root."""
+    named = (members.drop("root").join(roots, "node", "left")
+             .withColumn("root", F.coalesce("root", "node")))
+    apart = named.groupBy("table").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return materialize(members.sparkSession, named.join(apart, "table", "left_semi"), "members")
 
 
 def link_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -113,12 +142,14 @@ def link_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) ->
     so 64 tables need 32 minhashes instead of 256. Two sets with similarity s
     miss each other with chance 1 - (1 - (1 - s²)⁸)², which is 0.0006 at 0.8.
 
-    Documents with one set are linked at once and go on as one node. In each
-    table entry the node that meets most others leads, and from the second time
-    on others drawn by hashes. All others not linked with them yet are compared with them on their
-    full sets. Then the leaders leave, and entries whose nodes already belong
-    together are dropped. This goes on while it finds links, so a group of n
-    copies costs a few comparisons for each copy, not all n² pairs.
+    Documents with one set are linked at once and go on as one node. First each
+    node is compared, on full sets, with one central node, that which shares most
+    table entries with it. Entries whose nodes then belong together are dropped. In the rest
+    the most central node and others drawn by hashes lead: all nodes not linked
+    with them yet are compared with them, and the leaders leave. Sets whose
+    sizes differ too much to be linked are not compared. This goes on while it
+    finds links, so a group of n copies costs a few comparisons for
+    each copy, not all n² pairs.
 
     Returns ``doc_id, n_shingles, component_id, kept``: ``component_id`` is the
     least ``doc_id`` reachable over links, ``kept`` marks the document with that
@@ -136,35 +167,27 @@ def link_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) ->
     members = _shared_tables(nodes)
     sets = materialize(spark, keyed.join(first.join(members.select("node").distinct(), "node"), ["_id", "_text"])
                        .select("node", packed_set(F.col("text"), length).alias("set")), "sets")
-    members = members.withColumn("root", F.col("node"))
-    links = roots = None
-    while True:
-        orders = {"central": F.col("weight")}
-        if roots is not None:  # the first leader has linked most copies, so few are left to compare
-            orders |= {f"drawn{i}": F.xxhash64(F.lit(i), "table", "node") for i in range(DRAWN)}
+    # One comparison for each node, with the leader it shares most table entries with, links most copies.
+    best = members.groupBy("table").agg(F.max_by(F.struct("node", "n_shingles"), F.struct("weight", "node")).alias("l"))
+    met = (members.join(best, "table").where("node != l.node").where(_sizes_fit(percent))
+           .groupBy("node", F.col("l.node").alias("leader")).agg(F.count("*").alias("shared")))
+    nearest = met.groupBy("node").agg(F.max_by("leader", F.struct("shared", "leader")).alias("leader"))
+    links = _alike(nearest, sets, percent)
+    found, roots = links, component_roots(links)
+    while not found.isEmpty():
+        members = _still_apart(members, roots)
         leaders = members.groupBy("table").agg(*(
-            F.max_by(what, by).alias(f"{name}_{what}") for name, by in orders.items()
-            for what in ("node", "root")))
-        led = materialize(spark, members.join(leaders, "table"), "led")
-        pairs = led.select("node", "root", F.explode(F.array(*(
-            F.struct(F.col(f"{name}_node").alias("leader"), F.col(f"{name}_root").alias("of"))
-            for name in orders))).alias("l")).where("root != l.of").select("node", "l.leader").distinct()
-        checked = materialize(spark, pairs.join(sets, "node").withColumnRenamed("set", "_own")
-                              .join(sets.withColumnRenamed("node", "leader"), "leader")
-                              .select("node", "leader", similar(F.col("_own"), F.col("set"), percent).alias("alike")), "checked")
-        new = checked.where("alike").select(F.col("node").alias("a"), F.col("leader").alias("b"))
-        if new.isEmpty():
-            break
-        links = new if links is None else links.union(new)
-        roots = materialize(spark, component_roots(links), "roots")
-        named = (led.where(~F.col("node").isin(*(F.col(f"{name}_node") for name in orders))).select("table", "node", "weight").join(roots, "node", "left")
-                 .withColumn("root", F.coalesce("root", "node")))
-        apart = named.groupBy("table").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        members = materialize(spark, named.join(apart, "table", "left_semi"), "members")
-    if roots is not None:
-        sketches = (sketches.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left"))
-    else:
-        sketches = sketches.withColumn("root", F.lit(None).cast("long"))
+            F.max_by(F.struct("node", "root", "n_shingles"), order).alias(f"leader{i}") for i, order in enumerate(
+                [F.col("weight"), *(F.xxhash64(F.lit(i), "table", "node") for i in range(DRAWN))])))
+        led = materialize(spark, members.join(leaders.select("table", F.array(*leaders.columns[1:]).alias("leaders")), "table"), "led")
+        pairs = (led.select("node", "root", "n_shingles", F.explode("leaders").alias("l"))
+                 .where("root != l.root").where(_sizes_fit(percent))
+                 .select("node", F.col("l.node").alias("leader")).distinct())
+        found = _alike(pairs, sets, percent)
+        links = links.union(found)
+        roots = component_roots(links)
+        members = led.where(~F.array_contains("leaders.node", F.col("node"))).drop("leaders")
+    sketches = sketches.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
     placed = sketches.withColumn("root", F.coalesce("root", "set_key"))
     least = (placed.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least")))
     component = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
