@@ -13,6 +13,7 @@ from .tables import corpus_table
 
 # Digits, ASCII letters and every character beyond ASCII form words.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BLOCK = 48  # neighbouring phrases looked up together; with their last words they fill 64 bits
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -46,39 +47,57 @@ def phrase_windows(items: DataFrame, length: int) -> DataFrame:
     """Every run of ``length`` words of each item, once, with the ids of its items.
 
     An item with fewer words, but some, is one run. Returns ``phrase`` (hash of
-    the run), ``words`` and ``items``.
+    the run), ``words``, ``items``, and one place where the run stands:
+    ``source`` (hash of an item's words) and ``at`` (words before it there).
     """
     own = F.col("own")
-    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(own) - length + 1, F.lit(1))),
-                       lambda at: F.slice(own, at, length))
+    runs = F.transform(F.sequence(F.lit(0), F.greatest(F.size(own) - length, F.lit(0))),
+                       lambda at: F.struct(F.slice(own, at + 1, length).alias("words"), at.alias("at")))
     return (items.select("item_id", terms(lower_ascii(F.col("text"))).alias("own")).where(F.size("own") > 0)
-            .select("item_id", F.explode(runs).alias("words"))
-            .groupBy("words").agg(F.collect_set("item_id").alias("items"))
-            .select(F.xxhash64(F.array_join("words", " ")).alias("phrase"), "words", "items"))
+            .select("item_id", F.xxhash64("own").alias("source"), F.explode(runs).alias("run"))
+            .groupBy("run.words")
+            .agg(F.collect_set("item_id").alias("items"), F.min(F.struct("source", "run.at")).alias("first"))
+            .select(F.xxhash64(F.array_join("words", " ")).alias("phrase"), "words", "items", "first.*"))
 
 
-def phrase_starts(postings: DataFrame, phrases: DataFrame, rarest: int = 3) -> DataFrame:
-    """Places where the ``rarest`` words of a phrase all stand at their distances.
+def rarest_terms(docs: DataFrame, phrases: DataFrame, rarest: int) -> DataFrame:
+    """``phrase, source, at, term, place``: the ``rarest`` words of each phrase by their count in the documents.
 
-    Document frequencies come from the postings. Each posting of one of those
-    words, moved back by the word's place in the phrase, names a possible
-    start; starts named by all of them remain. The word lists of frequent words
-    are only read for phrases that have no rarer ones. Returns ``_id, _text,
-    phrase, start``.
+    ``place`` counts the words before that word in the phrase's source.
     """
-    slots = phrases.select("phrase", F.posexplode("words").alias("offset", "term"))
-    counts = postings.groupBy("term").agg(F.count("*").alias("n"))
+    slots = phrases.select("phrase", "source", "at", F.posexplode("words").alias("offset", "term"))
+    vocabulary = materialize(docs.sparkSession, slots.select("term").distinct(), "vocabulary")
+    words = docs.select(F.explode(terms(F.col("text"))).alias("word")).select(lower_ascii(F.col("word")).alias("term"))
+    counts = words.join(vocabulary, "term").groupBy("term").agg(F.count("*").alias("n"))
     by_rarity = Window.partitionBy("phrase").orderBy("n", "offset")
-    chosen = (slots.join(counts, "term", "left").na.fill(0, ["n"])
-              .withColumn("rank", F.row_number().over(by_rarity)).where(F.col("rank") <= rarest)
-              .withColumn("needed", F.count("*").over(Window.partitionBy("phrase"))))
-    chosen = materialize(postings.sparkSession, chosen.select("term", "phrase", "offset", "needed"), "chosen")
-    # Most postings are of frequent words, which few phrases need: leave them out before anything is shuffled.
-    needed = materialize(postings.sparkSession, chosen.select("term").distinct(), "needed")
-    named = postings.join(needed, "term", "left_semi").join(chosen, "term")
-    return (named.groupBy("_id", "_text", "phrase", (F.col("pos") - F.col("offset")).alias("start"))
-            .agg(F.count("*").alias("named"), F.first("needed").alias("needed"))
-            .where("named = needed and start >= 0").select("_id", "_text", "phrase", "start"))
+    return (slots.join(counts, "term", "left").na.fill(0, ["n"])
+            .withColumn("rank", F.row_number().over(by_rarity)).where(F.col("rank") <= rarest)
+            .select("phrase", "source", "at", "term", (F.col("at") + F.col("offset")).alias("place")))
+
+
+def phrase_starts(docs: DataFrame, phrases: DataFrame, rarest: int = 2) -> DataFrame:
+    """Places where the ``rarest`` words of a phrase all stand at their distances.
+
+    Only those words are indexed. Neighbouring phrases of a source mostly share
+    them, so their posting lists are intersected together: each posting, moved
+    back by the word's place in the source, says where the source would begin
+    in the document, and sets the word's bit there. A phrase may start where
+    all its bits are set. Places that share a bit can name a start too many,
+    never one too few. Returns ``_id, _text, phrase, start``.
+    """
+    group = ["source", "block"]
+    chosen = (rarest_terms(docs, phrases, rarest).withColumn("block", F.floor(F.col("at") / BLOCK))
+              .withColumn("bit", F.expr("shiftleft(1L, place % 64)")))
+    chosen = materialize(docs.sparkSession, chosen, "chosen")
+    needs = chosen.groupBy(*group, "phrase", "at").agg(F.bit_or("bit").alias("needed"))
+    sought = needs.groupBy(*group).agg(F.collect_list(F.struct("phrase", "at", "needed")).alias("sought"))
+    postings = build_postings(docs, chosen.select("term").distinct())
+    found = (postings.join(chosen.select(*group, "term", "place", "bit").distinct(), "term")
+             .groupBy("_id", "_text", *group, (F.col("pos") - F.col("place")).alias("begin"))
+             .agg(F.bit_or("bit").alias("bits")))
+    complete = F.filter("sought", lambda p: p["needed"].bitwiseAND(F.col("bits")) == p["needed"])
+    return (found.join(sought, group).select("_id", "_text", "begin", F.explode(complete).alias("p"))
+            .select("_id", "_text", "p.phrase", (F.col("begin") + F.col("p.at")).alias("start")).where("start >= 0"))
 
 
 def proximity_matches(docs: DataFrame, queries: DataFrame, within: int) -> DataFrame:
@@ -116,7 +135,7 @@ def proximity_matches(docs: DataFrame, queries: DataFrame, within: int) -> DataF
     return ids.join(found, ["_id", "_text"]).select("doc_id", "query_id", "pos").distinct()
 
 
-def find_phrases(docs: DataFrame, items: DataFrame, length: int = 10, rarest: int = 3) -> DataFrame:
+def find_phrases(docs: DataFrame, items: DataFrame, length: int = 10, rarest: int = 2) -> DataFrame:
     """``docs`` with a struct ``overlap``: what each document shares with the items' phrases.
 
     A phrase is a run of ``length`` words of an item (``item_id``, ``text``), or
@@ -133,26 +152,38 @@ def find_phrases(docs: DataFrame, items: DataFrame, length: int = 10, rarest: in
     """
     spark = docs.sparkSession
     phrases = materialize(spark, phrase_windows(items, length), "phrases")
-    vocabulary = materialize(spark, phrases.select(F.explode("words").alias("term")).distinct(), "vocabulary")
-    starts = phrase_starts(build_postings(docs, vocabulary), phrases, rarest)
+    starts = phrase_starts(docs, phrases, rarest)
     places = (starts.join(phrases.select("phrase", "items", F.size("words").alias("size")), "phrase")
               .groupBy("_id", "_text").agg(F.collect_list(F.struct("start", "size", "phrase", "items")).alias("_places")))
-    places = materialize(spark, places, "places")
-    words, held = F.col("_words"), F.col("_held")
+    held = materialize(spark, _confirmed(docs, materialize(spark, places, "places")), "held")
+    none = {name: F.array().cast(held.schema["_held"].dataType[name].dataType) for name in ("items", "spans")}
+    return (docs.withColumns({"_id": F.coalesce("doc_id", F.lit(0)), "_text": F.xxhash64("text"),
+                              "_n_words": F.size(terms(F.col("text"))).cast("long")})
+            .join(held, ["_id", "_text"], "left")
+            .withColumn("overlap", F.struct(
+                F.col("_n_words").alias("n_words"), F.coalesce("_held.n_hit", F.lit(0).cast("long")).alias("n_hit"),
+                *(F.coalesce(f"_held.{name}", empty).alias(name) for name, empty in none.items())))
+            .drop("_id", "_text", "_n_words", "_held"))
+
+
+def _confirmed(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``_id, _text, _held``: the places that hold their phrase, for documents with any."""
+    # Few documents have places. Their bare keys pick out the texts, so that the others need not be moved.
+    keys = materialize(docs.sparkSession, places.select("_id", "_text"), "keys")
+    texts = _keyed(docs).join(keys, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"])
+    words, found = F.col("_words"), F.col("_found")
     same = F.filter("_places", lambda p: F.xxhash64(lower_ascii(F.array_join(
         F.slice(words, p["start"] + 1, p["size"]), " "))) == p["phrase"])
-    hit = F.aggregate(held, F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")), lambda so_far, p: F.struct(
+    hit = F.aggregate(found, F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")), lambda so_far, p: F.struct(
         F.greatest(so_far["end"], p["start"] + p["size"]).alias("end"),
         (so_far["n"] + F.greatest(p["start"] + p["size"] - F.greatest(so_far["end"], p["start"]), F.lit(0))).alias("n")))
-    return (docs.withColumns({"_id": F.coalesce("doc_id", F.lit(0)), "_text": F.xxhash64("text")})
-            .join(places, ["_id", "_text"], "left")
-            .withColumn("_words", terms(F.col("text")))
-            .withColumn("_held", F.coalesce(F.array_sort(same), F.array().cast(places.schema["_places"].dataType)))
-            .withColumn("overlap", F.struct(
-                F.size("_words").cast("long").alias("n_words"), hit["n"].cast("long").alias("n_hit"),
-                F.array_sort(F.array_distinct(F.flatten(F.transform(held, lambda p: p["items"])))).alias("items"),
-                F.transform(held, lambda p: F.struct(p["start"].alias("start"), p["size"].alias("length"))).alias("spans")))
-            .drop("_id", "_text", "_words", "_held", "_places"))
+    return (texts.join(places, ["_id", "_text"]).withColumn("_words", terms(F.col("text")))
+            .select("_id", "_text", F.array_sort(same).alias("_found")).where(F.size("_found") > 0)
+            .select("_id", "_text", F.struct(
+                hit["n"].cast("long").alias("n_hit"),
+                F.array_sort(F.array_distinct(F.flatten(F.transform(found, lambda p: p["items"])))).alias("items"),
+                F.transform(found, lambda p: F.struct(p["start"].alias("start"), p["size"].alias("length"))).alias("spans"))
+                .alias("_held")))
 
 
 def document_overlaps(spark: SparkSession, root: str) -> DataFrame:
