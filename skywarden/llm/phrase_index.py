@@ -167,18 +167,18 @@ def find_phrases(docs: DataFrame, items: DataFrame, length: int = 10, rarest: in
 
 
 def _confirmed(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``_id, _text, _held``: the places that hold their phrase, for documents with any."""
+    """``_id, _text, _held``: what the places that do hold their phrase add up to, for each document in ``places``."""
     # Few documents have places. Their bare keys pick out the texts, so that the others need not be moved.
     keys = materialize(docs.sparkSession, places.select("_id", "_text"), "keys")
     texts = _keyed(docs).join(keys, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"])
-    words, found = F.col("_words"), F.col("_found")
-    same = F.filter("_places", lambda p: F.xxhash64(lower_ascii(F.array_join(
-        F.slice(words, p["start"] + 1, p["size"]), " "))) == p["phrase"])
+    found = F.col("_found")
+    # As a lambda's argument the words are split once for each text, not again for each place.
+    same = F.transform(F.array(terms(F.col("text"))), lambda words: F.filter("_places", lambda p: F.xxhash64(lower_ascii(
+        F.array_join(F.slice(words, p["start"] + 1, p["size"]), " "))) == p["phrase"]))[0]
     hit = F.aggregate(found, F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")), lambda so_far, p: F.struct(
         F.greatest(so_far["end"], p["start"] + p["size"]).alias("end"),
         (so_far["n"] + F.greatest(p["start"] + p["size"] - F.greatest(so_far["end"], p["start"]), F.lit(0))).alias("n")))
-    return (texts.join(places, ["_id", "_text"]).withColumn("_words", terms(F.col("text")))
-            .select("_id", "_text", F.array_sort(same).alias("_found")).where(F.size("_found") > 0)
+    return (texts.join(places, ["_id", "_text"]).select("_id", "_text", F.array_sort(same).alias("_found"))
             .select("_id", "_text", F.struct(
                 hit["n"].cast("long").alias("n_hit"),
                 F.array_sort(F.array_distinct(F.flatten(F.transform(found, lambda p: p["items"])))).alias("items"),
