@@ -62,8 +62,11 @@ def _repeated_lines(text: str) -> int:
 
 @F.arrow_udf(StructType([StructField(name, LongType()) for name in COUNTS]))
 def text_counts(texts: pa.Array) -> pa.Array:
-    """Counts over each whole text: words, their characters, symbols, repeats, capitals, ! and ? marks."""
-    words, bounds = hashed_words(texts)
+    """Counts over each whole text: words, their characters, symbols, repeats, capitals, ! and ? marks.
+
+    Words repeat only if they are written alike, capitals included.
+    """
+    words, bounds = hashed_words(texts, keep_case=True)
     rows = []
     for text, own in zip(texts, each_text(words, bounds)):
         text = text.as_py() or ""

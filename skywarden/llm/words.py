@@ -22,9 +22,10 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-_LETTERS = mixed(np.arange(256, dtype=np.uint64) + np.uint64(1))
+_CASED = mixed(np.arange(256, dtype=np.uint64) + np.uint64(1))
+_CASED[_SPACES] = 0
+_LETTERS = _CASED.copy()
 _LETTERS[ord("A"):ord("Z") + 1] = _LETTERS[ord("a"):ord("z") + 1]
-_LETTERS[_SPACES] = 0
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -48,11 +49,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: pa.Array, keep_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and for each text the index of its first word, with the end last.
 
-    Words are runs of anything but ASCII white space, with A-Z in lower case.
+    Words are runs of anything but ASCII white space, with A-Z in lower case
+    unless ``keep_case``.
     """
+    letters = _CASED if keep_case else _LETTERS
     raw, bounds = text_bytes(texts)
     in_word = ~_SPACES[raw]
     begins = in_word.copy()
@@ -67,7 +70,7 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         to = max(at + 1, int(np.searchsorted(starts, starts[at] + SLICE)))
         end = starts[to] if to < len(starts) else len(raw)
         here = starts[at:to] - starts[at]
-        value = _LETTERS[raw[starts[at]:end]] * _powers_of(_STEP, end - starts[at])
+        value = letters[raw[starts[at]:end]] * _powers_of(_STEP, end - starts[at])
         hashes[at:to] = np.add.reduceat(value, here) * _powers_of(inverse, end - starts[at])[here]
         at = to
     return mixed(hashes), np.searchsorted(starts, bounds)

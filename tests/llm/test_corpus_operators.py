@@ -156,10 +156,11 @@ def test_language_model_sums_to_one_and_prefers_what_it_read(spark, texts, nothi
     assert language_model.fit_language_model(nothing).tokens == 0
 
 
-def test_counts_equal_a_plain_count(docs):
-    for row in docs.select("text", quality_rules.text_counts("text").alias("c")).collect():
+def test_counts_equal_a_plain_count(spark, docs):
+    cased = spark.createDataFrame([("One two three four five one two three four five",)], "text string")
+    for row in docs.select("text").union(cased).select("text", quality_rules.text_counts("text").alias("c")).collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", row.text or "")
-        runs = [tuple(w.lower() for w in words[i:i + 5]) for i in range(len(words) - 4)]
+        runs = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
         seen = Counter(runs)
         again = {j for i, run in enumerate(runs) if seen[run] > 1 for j in range(i, i + 5)}
         assert (row.c.n_words, row.c.word_chars, row.c.n_repeat_words) == (len(words), sum(map(len, words)), len(again))
