@@ -15,11 +15,14 @@ from .words import each_text, hashed_words, mixed, word_runs
 
 HALVES = 8  # half keys in each of the two collections; every pair of halves keys a table
 DEPTH = 2  # minhashes in a half key
-DRAWN = 6  # nodes of a table entry that lead besides the central one
+FOLDED = 1024  # bits a set is folded to
+BLOCK = 1024  # nodes of a table entry compared with each other at once
 CHUNK = 1 << 15  # shingles hashed at once
 
 SKETCH = StructType([StructField("n_shingles", LongType()), StructField("set_key", LongType()),
                      StructField("left", ArrayType(LongType())), StructField("right", ArrayType(LongType()))])
+PACKED = StructType([StructField("set", BinaryType()), StructField("folds", BinaryType())])
+PAIRS = ArrayType(StructType([StructField("node", LongType()), StructField("leader", LongType())]))
 
 
 def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
@@ -62,11 +65,18 @@ def sketch(text: Column, length: int) -> Column:
 
 
 def packed_set(text: Column, length: int) -> Column:
-    """The shingle set of a text as bytes."""
+    """Struct with the shingle set of a text as bytes, and the set folded to bits.
 
-    @F.arrow_udf(BinaryType())
+    A bit is set if an odd number of shingles fall on it, so two sets differ in
+    at least as many shingles as their folds do in bits.
+    """
+
+    @F.arrow_udf(PACKED)
     def of(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(words, length).tobytes() for words in each_text(*hashed_words(texts))], pa.binary())
+        sets = [shingle_set(words, length) for words in each_text(*hashed_words(texts))]
+        folds = [np.packbits(np.bincount((own % np.uint64(FOLDED)).astype(np.int64), minlength=FOLDED) % 2 == 1) for own in sets]
+        return pa.StructArray.from_arrays([pa.array([part.tobytes() for part in parts], pa.binary()) for parts in (sets, folds)],
+                                          PACKED.fieldNames())
 
     return of(text)
 
@@ -117,18 +127,73 @@ def _sizes_fit(percent: int) -> Column:
 
 def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The links ``a, b`` among pairs of a ``node`` and its ``leader``, confirmed on full sets."""
-    both = (pairs.join(sets.withColumnRenamed("set", "_own"), "node")
-            .join(sets.withColumnRenamed("node", "leader"), "leader"))
+    both = (pairs.join(sets.select("node", F.col("set").alias("_own")), "node")
+            .join(sets.select(F.col("node").alias("leader"), "set"), "leader"))
     checked = both.select("node", "leader", similar(F.col("_own"), F.col("set"), percent).alias("alike"))
     return materialize(pairs.sparkSession, checked.where("alike").select(F.col("node").alias("a"), F.col("leader").alias("b")), "links")
 
 
 def _still_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Members with their current roots, without the table entries that have one root."""
-    named = (members.drop("root").join(roots, "node", "left")
+    """Members with their current roots and the size of their table entry, without the entries that have one root."""
+    named = (members.drop("root", "size").join(roots, "node", "left")
              .withColumn("root", F.coalesce("root", "node")))
-    apart = named.groupBy("table").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    return materialize(members.sparkSession, named.join(apart, "table", "left_semi"), "members")
+    apart = (named.groupBy("table").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
+             .where("low != high").select("table", "size"))
+    return materialize(members.sparkSession, named.join(apart, "table"), "members")
+
+
+def possible_pairs(tiles: Column, percent: int, every: bool) -> Column:
+    """Pairs of nodes with different roots whose sets can be alike, by their sizes and folds.
+
+    A tile has one block of nodes, to compare with each other, or two, to
+    compare the first with the second. All pairs left out are certain not to be
+    alike. Without ``every``, each node of the first block gets its likeliest
+    partner only.
+    """
+
+    @F.arrow_udf(PAIRS)
+    def of(tiles: pa.Array) -> pa.Array:
+        blocks = tiles.flatten()
+        sides, bounds = (np.asarray(lists.offsets) - lists.offsets[0].as_py() for lists in (tiles, blocks))
+        nodes, roots, sizes, folds = blocks.flatten().flatten()
+        nodes, roots, sizes = (np.asarray(column) for column in (nodes, roots, sizes))
+        folds = np.frombuffer(b"".join(folds.to_pylist()), np.uint8).reshape(len(nodes), FOLDED // 8)
+        found, ends = [], [0]
+        for begin, end in zip(sides[:-1], sides[1:]):
+            a, b = (slice(bounds[side], bounds[side + 1]) for side in (begin, end - 1))
+            signs = [np.unpackbits(folds[side], axis=1).astype(np.float32) * 2 - 1 for side in ((a,) if a == b else (a, b))]
+            apart = np.maximum((FOLDED - signs[0] @ signs[-1].T) / 2, np.abs(sizes[a, None] - sizes[None, b]))
+            total = sizes[a, None] + sizes[None, b]
+            can = ((100 + percent) * (total - apart) >= 2 * percent * total) & (roots[a, None] != roots[None, b])
+            if every:
+                x, y = np.nonzero(np.triu(can) if a == b else can)
+            else:
+                x = np.flatnonzero(can.any(axis=1))
+                y = np.where(can[x], apart[x] / total[x], 2).argmin(axis=1)
+            found.append(np.stack([nodes[a][x], nodes[b][y]]))
+            ends.append(ends[-1] + len(x))
+        pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+        pairs = pa.StructArray.from_arrays([pa.array(pairs.min(axis=0)), pa.array(pairs.max(axis=0))], ["node", "leader"])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)
+
+    return of(tiles)
+
+
+def _uncompared(members: DataFrame, sets: DataFrame, percent: int, every: bool) -> DataFrame:
+    """``node, leader`` for nodes that share a table entry, have different roots and can be alike.
+
+    Entries are cut into blocks, and every two blocks of an entry meet in a
+    tile of their own, so that a large entry is spread over many tasks.
+    """
+    parts = F.ceil(F.col("size") / BLOCK)
+    blocks = (members.join(sets.select("node", "folds"), "node")
+              .groupBy("table", parts.alias("parts"), F.pmod(F.xxhash64("node"), parts).alias("part"))
+              .agg(F.collect_list(F.struct("node", "root", "n_shingles", "folds")).alias("block")))
+    blocks = materialize(members.sparkSession, blocks, "blocks")
+    met = (blocks.where("parts > 1").withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+           .groupBy("table", F.least("part", "other"), F.greatest("part", "other")).agg(F.collect_list("block").alias("tile")))
+    tiles = blocks.where("parts = 1").select(F.array("block").alias("tile")).union(met.select("tile"))
+    return tiles.select(F.explode(possible_pairs(F.col("tile"), percent, every)).alias("pair")).select("pair.*").distinct()
 
 
 def link_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -145,11 +210,12 @@ def link_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) ->
     Documents with one set are linked at once and go on as one node. First each
     node is compared, on full sets, with one central node, that which shares most
     table entries with it. Entries whose nodes then belong together are dropped. In the rest
-    the most central node and others drawn by hashes lead: all nodes not linked
-    with them yet are compared with them, and the leaders leave. Sets whose
-    sizes differ too much to be linked are not compared. This goes on while it
-    finds links, so a group of n copies costs a few comparisons for
-    each copy, not all n² pairs.
+    each node is compared with its likeliest partner in another component,
+    for as long as that finds links; so a group of n copies costs a few
+    comparisons for each copy, not all n² pairs. At last all pairs are compared
+    that share an entry and are still in different components. Only pairs whose
+    sizes, or sets folded to bits, prove that they can't be linked are left
+    out, so no link between nodes of one table entry is missed.
 
     Returns ``doc_id, n_shingles, component_id, kept``: ``component_id`` is the
     least ``doc_id`` reachable over links, ``kept`` marks the document with that
@@ -166,27 +232,25 @@ def link_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) ->
     nodes = filled.join(first, ["node", "_id", "_text"], "left_semi").dropDuplicates(["node"])
     members = _shared_tables(nodes)
     sets = materialize(spark, keyed.join(first.join(members.select("node").distinct(), "node"), ["_id", "_text"])
-                       .select("node", packed_set(F.col("text"), length).alias("set")), "sets")
+                       .select("node", packed_set(F.col("text"), length).alias("s")).select("node", "s.*"), "sets")
     # One comparison for each node, with the leader it shares most table entries with, links most copies.
     best = members.groupBy("table").agg(F.max_by(F.struct("node", "n_shingles"), F.struct("weight", "node")).alias("l"))
     met = (members.join(best, "table").where("node != l.node").where(_sizes_fit(percent))
            .groupBy("node", F.col("l.node").alias("leader")).agg(F.count("*").alias("shared")))
     nearest = met.groupBy("node").agg(F.max_by("leader", F.struct("shared", "leader")).alias("leader"))
     links = _alike(nearest, sets, percent)
-    found, roots = links, component_roots(links)
-    while not found.isEmpty():
-        members = _still_apart(members, roots)
-        leaders = members.groupBy("table").agg(*(
-            F.max_by(F.struct("node", "root", "n_shingles"), order).alias(f"leader{i}") for i, order in enumerate(
-                [F.col("weight"), *(F.xxhash64(F.lit(i), "table", "node") for i in range(DRAWN))])))
-        led = materialize(spark, members.join(leaders.select("table", F.array(*leaders.columns[1:]).alias("leaders")), "table"), "led")
-        pairs = (led.select("node", "root", "n_shingles", F.explode("leaders").alias("l"))
-                 .where("root != l.root").where(_sizes_fit(percent))
-                 .select("node", F.col("l.node").alias("leader")).distinct())
-        found = _alike(pairs, sets, percent)
-        links = links.union(found)
-        roots = component_roots(links)
-        members = led.where(~F.array_contains("leaders.node", F.col("node"))).drop("leaders")
+    roots, every = component_roots(links), False
+    members = _still_apart(members.drop("weight"), roots)
+    while not members.isEmpty():
+        found = _alike(_uncompared(members, sets, percent, every), sets, percent)
+        none = found.isEmpty()
+        if not none:
+            links = links.union(found)
+            roots = component_roots(links)
+        if every:
+            break
+        every = none
+        members = members if none else _still_apart(members, roots)
     sketches = sketches.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
     placed = sketches.withColumn("root", F.coalesce("root", "set_key"))
     least = (placed.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least")))

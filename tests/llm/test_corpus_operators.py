@@ -78,6 +78,18 @@ def test_near_duplicates_equal_all_pairs(docs, nothing):
     assert near_duplicates.link_near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_beside_a_text_that_shares_more_tables(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    own, words = random.Random(1), [f"w{i}" for i in range(400)]
+    passage = own.choices(words, k=85)
+    # The first text is nearest to all others, and like none of them.
+    texts = [passage + own.choices(words, k=k) for k in [7] + [16] * 20]
+    texts.append([*texts[1][:-8], "changed", *texts[1][-7:]])
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.link_near_duplicates(docs).collect()}
+    assert got == {**{i: i for i in range(21)}, 21: 1}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r.node: r.root for r in component_roots(links).collect()} == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
