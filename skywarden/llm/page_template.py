@@ -28,7 +28,7 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
                    "strong sub sup time tt u var wbr".split())
 # Elements whose content is no markup.
 RAW = frozenset("script style textarea title noscript iframe template svg".split())
-# Elements that never hold an article's text.
+# Elements that are surroundings of an article, unless they hold it.
 ASIDE = frozenset("head nav aside footer form button select menu dialog".split()) | RAW
 # Elements that an element of the same kind ends.
 ITEMS = frozenset("p li dt dd tr td th option".split())
@@ -54,25 +54,33 @@ def page_blocks(page: str) -> Iterator[Block]:
     Elements are named by tag and classes. An end tag closes everything opened
     since its start tag; one without a start tag is ignored, and so are missing
     end tags. A page header is left out, the header of an article is not.
+    Surroundings stay if they hold an article or main element that isn't named
+    as surroundings itself, or more than half of the page's unlinked text.
     """
-    stack: list[tuple[str, str, bool]] = []  # tag, name, whether its text counts
-    parts: list[str] = []
-    linked = links = at = 0
-
-    def flush() -> Iterator[Block]:
-        nonlocal linked
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text:
-            yield Block(tuple(name for tag, name, _ in stack if tag not in INLINE), text, linked)
-        parts.clear()
-        linked = 0
+    stack: list[tuple[str, str, tuple[int, ...]]] = []  # tag, name, the surroundings it is in
+    holds: list[bool] = []  # for each of the surroundings, whether an article is in it
+    chars: list[int] = []  # and its unlinked text
+    lines: list[tuple[tuple[str, ...], list[tuple[str, bool, tuple[int, ...]]]]] = []
+    parts: list[tuple[str, bool, tuple[int, ...]]] = []
+    total = links = at = 0
+
+    def flush() -> None:
+        nonlocal parts
+        if parts:
+            lines.append((tuple(name for tag, name, _ in stack if tag not in INLINE), parts))
+            parts = []
 
     while at < len(page):
         found = MARKUP.search(page, at)
         end = found.start() if found else len(page)
-        if end > at and (not stack or stack[-1][2]):
-            parts.append(page[at:end])
-            linked += links and end - at
+        if end > at:
+            around = stack[-1][2] if stack else ()
+            parts.append((page[at:end], links > 0, around))
+            if not links:
+                own = len("".join(page[at:end].split()))
+                total += own
+                for i in around:
+                    chars[i] += own
         if not found:
             break
         at = found.end()
@@ -80,7 +88,7 @@ def page_blocks(page: str) -> Iterator[Block]:
         if not tag:
             continue
         if tag not in INLINE:
-            yield from flush()
+            flush()
         opened = [t for t, _, _ in stack]
         if found["end"]:
             if tag in opened:
@@ -100,11 +108,24 @@ def page_blocks(page: str) -> Iterator[Block]:
         names = " ".join(filter(None, (part for match in NAMED.findall(found["more"]) for part in match)))
         words = {word.lower() for word in NAME_WORD.findall(names)}
         inside = bool({"article", "main"} & set(opened))
-        counts = ((not stack or stack[-1][2]) and tag not in ASIDE and (tag != "header" or inside)
-                  and (tag in ("html", "body", "article", "main") or not words & SURROUNDINGS))
-        stack.append((tag, ".".join([tag, *names.split()]), counts))
+        around = stack[-1][2] if stack else ()
+        named = bool(words & SURROUNDINGS)
+        if tag in ("article", "main") and not named:
+            for i in around:
+                holds[i] = True
+        if tag in ASIDE or tag == "header" and not inside or named and tag not in ("html", "body", "article", "main"):
+            around = (*around, len(holds))
+            holds.append(False)
+            chars.append(0)
+        stack.append((tag, ".".join([tag, *names.split()]), around))
         links += tag == "a"
-    yield from flush()
+    flush()
+    left_out = {i for i, held in enumerate(holds) if not held and 2 * chars[i] <= total}
+    for path, parts in lines:
+        kept = [(text, link) for text, link, around in parts if left_out.isdisjoint(around)]
+        text = " ".join(html.unescape("".join(text for text, _ in kept)).split())
+        if text:
+            yield Block(path, text, sum(len(text) for text, link in kept if link))
 
 
 def page_tokens(page: str) -> list[tuple[str, int, int]]:

@@ -228,3 +228,11 @@ def test_article_text(spark):
     got = {r.page_id: r.text for r in page_template.extract_articles(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got[3] == "Head & 3\nFirst bold text 3\nSecond <3"
     assert (got[12], got[13], got[14]) == ("", "", "Only é")
+
+
+@pytest.mark.parametrize("around", ['<div class="content has-sidebar">%s</div>', "<form>%s</form>"])
+@pytest.mark.parametrize("article", ["<article>%s</article>", "<div>%s</div>"])
+def test_surroundings_that_hold_the_article_stay(around, article):
+    # A made-up page inside an element that is named like surroundings.
+    page = around % ('<nav><a href="/">Home</a></nav>' + article % "<p>A text of some length" + '<div class="comments">Nice!</div>')
+    assert page_template.article_text(page, None) == "A text of some length"
