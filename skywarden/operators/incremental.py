@@ -6,17 +6,21 @@ an accepted batch appends its in-window features and moves the cursor to the
 latest of them. Because a window depends on the previous run's outcome, the
 runs of a station form a fold.
 
+A batch may hold several response bodies, as a station can be requested twice
+in one run. Bodies that agree on an instant count as one reading; a body that
+names an instant twice, or bodies that disagree on its values, reject the batch.
+
 The fold never touches feature rows: each (station, run) batch is first
 reduced to a few instants (latest reading, latest overflowing reading, latest
-duplicated instant, all at or before ``run_at``) that decide acceptance for
-any window start. The fold then runs inside the JVM with ``aggregate`` over
+repeated instant, latest disputed one, all at or before ``run_at``) that decide
+acceptance for any window start. The fold then runs inside the JVM with ``aggregate`` over
 the station's short, sorted list of run summaries, and the decisions are
 joined back to the features.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions import timefns as tf
 from . import payloads as pl
@@ -26,6 +30,12 @@ BATCH = ["station_sk", "run_at"]
 FIRST_LOAD_DAYS = 7
 
 
+def packed_values() -> Column:
+    """The three stored values as one number, NULLs included, so that equal numbers mean equal values."""
+    parts = [F.coalesce((F.col(name) * 100).cast("long"), F.lit(100_000)) + 100_000 for _, name in pl.MEASURES]
+    return (parts[0] * 200_001 + parts[1]) * 200_001 + parts[2]
+
+
 def batch_summaries(landings: DataFrame, features: DataFrame) -> DataFrame:
     """Per (station_sk, run_at): window-independent reason and the deciding instants."""
     def flag(cond):
@@ -40,8 +50,13 @@ def batch_summaries(landings: DataFrame, features: DataFrame) -> DataFrame:
         flag(pl.any_bad_value()).alias("_value"),
         F.max(F.when(upto, F.col(TS))).alias("max_ts"),
         F.max(F.when(upto & pl.any_overflow(), F.col(TS))).alias("max_overflow_ts"))
-    dups = (features.where(F.col(TS).isNotNull() & upto).groupBy(*BATCH, TS).count()
-            .where(F.col("count") > 1).groupBy(*BATCH).agg(F.max(TS).alias("max_dup_ts")))
+    named = (features.where(F.col(TS).isNotNull() & upto).withColumn("_values", packed_values())
+             .groupBy(*BATCH, TS, "fetch_id")
+             .agg(F.count(F.lit(1)).alias("_n"), F.min("_values").alias("_low"), F.max("_values").alias("_high"))
+             .groupBy(*BATCH, TS)
+             .agg(F.max("_n").alias("_n"), F.min("_low").alias("_low"), F.max("_high").alias("_high")))
+    dups = named.groupBy(*BATCH).agg(F.max(F.when(F.col("_n") > 1, F.col(TS))).alias("max_dup_ts"),
+                                     F.max(F.when(F.col("_low") != F.col("_high"), F.col(TS))).alias("max_disputed_ts"))
     static = (F.when(F.col("_status"), "http_status")
               .when(F.col("_json"), "not_json")
               .when(F.coalesce("_props", F.lit(False)), "no_properties")
@@ -49,7 +64,7 @@ def batch_summaries(landings: DataFrame, features: DataFrame) -> DataFrame:
               .when(F.coalesce("_value", F.lit(False)), "bad_value"))
     return (lflags.join(fflags, BATCH, "left").join(dups, BATCH, "left")
             .select(*BATCH, static.alias("static_reason"), "max_ts", "max_overflow_ts",
-                    "max_dup_ts"))
+                    "max_dup_ts", "max_disputed_ts"))
 
 
 _DECISION = ("struct<run_at:timestamp,window_start:timestamp,reason:string,"
@@ -78,7 +93,8 @@ def _fold_expression() -> str:
           f"timestamp_micros(unix_micros(r.run_at) - {FIRST_LOAD_DAYS * tf.MICROS_PER_DAY}))")
     reason = (f"case when r.static_reason is not null then r.static_reason "
               f"when r.max_overflow_ts >= {ws} then 'overflow' "
-              f"when r.max_dup_ts >= {ws} then 'duplicate_instant' end")
+              f"when r.max_dup_ts >= {ws} then 'duplicate_instant' "
+              f"when r.max_disputed_ts >= {ws} then 'disputed_instant' end")
     return _FOLD.format(ws=ws, reason=reason, accepted=f"({reason}) is null")
 
 
@@ -91,7 +107,7 @@ def run_decisions(summaries: DataFrame, cursors: DataFrame) -> DataFrame:
     """
     runs = (summaries.groupBy("station_sk")
             .agg(F.array_sort(F.collect_list(F.struct(
-                "run_at", "static_reason", "max_ts", "max_overflow_ts", "max_dup_ts"))).alias("runs")))
+                "run_at", "static_reason", "max_ts", "max_overflow_ts", "max_dup_ts", "max_disputed_ts"))).alias("runs")))
     folded = (runs.join(cursors, "station_sk", "left")
               .select("station_sk", F.explode(F.expr(_fold_expression())).alias("d")))
     return folded.select("station_sk", "d.run_at", "d.window_start", "d.reason",
@@ -99,8 +115,8 @@ def run_decisions(summaries: DataFrame, cursors: DataFrame) -> DataFrame:
 
 
 def appended_rows(features: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Features of accepted batches inside their window, as fact rows plus ``run_at``."""
+    """Instants of accepted batches inside their window, each once, as fact rows plus ``run_at``."""
     acc = decisions.where(F.col("accepted")).select(*BATCH, "window_start")
     return (features.join(acc, BATCH)
             .where(F.col(TS).between(F.col("window_start"), F.col("run_at")))
-            .select("station_sk", TS, "temperature", "wind_speed", "humidity", "run_at"))
+            .select("station_sk", TS, "temperature", "wind_speed", "humidity", "run_at").distinct())

@@ -158,9 +158,10 @@ def load_observations(root: str) -> set:
         c = cursor.get(sk)
         start = c + dt.timedelta(seconds=1) if c is not None else run_at - week
         ok = True
-        got = []
+        got = set()
         reasons = []
         for row in rows:
+            own = []
             doc = as_object(row.body)
             if row.http_status != 200:
                 reasons.append(0)
@@ -193,9 +194,12 @@ def load_observations(root: str) -> set:
                     else:
                         vals.append(d.Decimal(repr(r)).quantize(d.Decimal("0.01")))
                 if start <= ts <= run_at:
-                    got.append((sk, ts, *vals))
+                    own.append((sk, ts, *vals))
+            if len({g[1] for g in own}) != len(own):
+                reasons.append(6)
+            got.update(own)
         if len({g[1] for g in got}) != len(got):
-            reasons.append(6)
+            reasons.append(7)
         ok = not reasons
         if ok and got:
             appended.update(got)
