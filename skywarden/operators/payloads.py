@@ -8,13 +8,13 @@ a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from .. import schemas
 from ..functions import jsonfns as jf
 from ..functions import numeric as nf
 from ..functions import timefns as tf
-from ..session import use_utc
+from ..session import materialize, use_utc
 
 # Measurement objects read from each observation feature, and their columns.
 MEASURES = [("temperature", "temperature"), ("windSpeed", "wind_speed"),
@@ -160,6 +160,13 @@ def _measure_columns(props: Column) -> list[Column]:
     return cols
 
 
+def decoded_observations(spark: SparkSession, landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Landings and features of ``landed`` from one decoding of its bodies, stored for both."""
+    rows = materialize(spark, _feature_rows(observation_bodies(landed)), "observations")
+    landings = rows.select(*_LANDING_META, "query_start_at", "query_end_at", "body_ok").distinct()
+    return landings, rows.where("position is not null").drop("body_ok")
+
+
 def observation_features(landed: DataFrame) -> DataFrame:
     """One row per feature of every distinct landing with a JSON-object body.
 
@@ -174,20 +181,25 @@ def observation_features(landed: DataFrame) -> DataFrame:
     are identical rows and ``distinct`` removes them with a hash aggregate
     (partial aggregation first, on compact rows).
     """
-    bodies = observation_bodies(landed).where(F.col("body_ok"))
+    rows = _feature_rows(observation_bodies(landed).where(F.col("body_ok")))
+    return rows.where("position is not null").drop("body_ok")
+
+
+def _feature_rows(bodies: DataFrame) -> DataFrame:
+    """Distinct feature rows; a body without features gives one row whose ``position`` is NULL."""
     exploded = bodies.select(
-        *_LANDING_META, "query_start_at", "query_end_at",
-        F.posexplode("_features").alias("position", "_f"))
+        *_LANDING_META, "query_start_at", "query_end_at", "body_ok",
+        F.posexplode_outer("_features").alias("position", "_f"))
     pv = jf.get(F.col("_f"), "$.properties")
     shaped = exploded.select(
-        *_LANDING_META, "query_start_at", "query_end_at", "position",
+        *_LANDING_META, "query_start_at", "query_end_at", "body_ok", "position",
         jf.object_size(pv).alias("_n_keys"),
         F.try_variant_get(pv, "$", _PROPERTIES).alias("_p"))
     props = F.col("_p")
     ts_v = props["timestamp"]
     text = jf.string_value(ts_v)
     typed = shaped.select(
-        *_LANDING_META, "query_start_at", "query_end_at",
+        *_LANDING_META, "query_start_at", "query_end_at", "body_ok",
         F.col("position").cast("int").alias("position"),
         F.coalesce(F.col("_n_keys") > 0, F.lit(False)).alias("has_properties"),
         jf.is_string(ts_v).alias("timestamp_is_string"),

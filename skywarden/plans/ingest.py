@@ -2,8 +2,7 @@
 
 Every job returns a DataFrame. Jobs with a ``target`` parameter also write the
 new table into that (fresh) folder; ``pipeline.run_ingest`` performs a whole
-run against a store, materialising each new table before it replaces the old
-one, because overwriting a path that the plan still reads would destroy it.
+run against a store.
 """
 
 from __future__ import annotations
@@ -322,8 +321,7 @@ def _observation_inputs(spark: SparkSession, root: str, run_at=None):
     landed = src.observation_payloads(spark, root)
     if run_at is not None:
         landed = landed.where(F.col("run_at") == tf.instant(run_at))
-    landings = materialize(spark, pl.observation_landings(landed))
-    features = materialize(spark, pl.observation_features(landed))
+    landings, features = pl.decoded_observations(spark, landed)
     return dim_after, fact_reader(spark, root), landings, features, checked
 
 
@@ -369,13 +367,6 @@ def advance_cursor(spark: SparkSession, root: str) -> DataFrame:
     return mg.update_cursors(repaired, final)
 
 
-def validated_decisions(spark: SparkSession, root: str) -> DataFrame:
-    """Per (station, run) decision of the incremental load, with the reason for rejections."""
-    use_utc(spark)
-    decisions, _, _ = observation_load(*_observation_inputs(spark, root))
-    return decisions
-
-
 def format_iso_timestamp(spark: SparkSession, root: str, run_at=defaults.RUN_AT) -> DataFrame:
     """ISO-8601 text (UTC, ``+00:00``, fraction only when non-zero) of each planned window."""
     windows = plan_fetch_window(spark, root, run_at)

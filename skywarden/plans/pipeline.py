@@ -1,19 +1,9 @@
 """The ingest run end to end: stations, observations, cursors, then insights.
 
 ``station_ingest_run`` computes the whole run as one DataFrame job over the
-landed runs (no writes). ``run_ingest`` performs it against a store folder:
-
-1. validate landed station documents and merge the dimension (type 1);
-2. decide every observation batch (all or nothing) as its own action, before
-   anything is written;
-3. write rejected documents and batches to the quarantine tables;
-4. append accepted readings to the fact table (partitioned by UTC date);
-5. write the dimension with advanced cursors;
-6. write the insight report.
-
-A stop between steps 4 and 5 leaves cursors behind the stored readings; the
-next run repairs them from the fact table before planning windows, so the
-readings are not fetched or appended twice.
+landed runs (no writes). ``run_ingest`` performs it against a store as one
+change: the dimension with advanced cursors, the appended readings, what was
+rejected, the ledger and the insight report appear together or not at all.
 """
 
 from __future__ import annotations
@@ -24,34 +14,10 @@ from .. import defaults
 from ..functions import numeric as nf
 from ..functions import timefns as tf
 from ..operators import insights as ops
-from ..operators import merge as mg
 from ..operators import series
-from ..session import checkpoint_root, materialize, use_utc
+from ..session import materialize, use_utc
 from ..sources import tables as src
-from ..sources.versions import write_next
-from . import ingest
-
-TS = "observation_timestamp"
-FACT_COLUMNS = ["station_sk", TS, "temperature", "wind_speed", "humidity"]
-
-
-def _run(spark: SparkSession, landing_root: str, store_root: str):
-    """Dimension, facts and decisions after the landed runs, from the store's tables."""
-    checked = ingest.checked_stations(spark, landing_root)
-    dim0 = src.dim_station(spark, store_root)
-    dim_after, rejected_docs = ingest.loaded_stations(dim0, checked, ingest._parts(spark))
-    from ..operators import payloads as pl
-    dim_after = materialize(spark, dim_after)
-    landed = src.observation_payloads(spark, landing_root)
-    landings = materialize(spark, pl.observation_landings(landed))
-    features = materialize(spark, pl.observation_features(landed))
-    fact = src.fact_observation(spark, store_root)
-    decisions, appended, final = ingest.observation_load(
-        dim_after, ingest.fact_reader(spark, store_root), landings, features, checked)
-    # Batch stations start from repaired cursors inside the fold, so their final
-    # cursors already cover stored readings; other stations are repaired when loaded.
-    dim_final = mg.update_cursors(dim_after, final)
-    return dim_final, fact, decisions, appended, rejected_docs
+from .store_loads import FACT_COLUMNS, TS, create_store, decide_load, landed_runs, load_landed_runs, outcomes
 
 
 def run_requests(requests: DataFrame, runs: DataFrame) -> DataFrame:
@@ -106,12 +72,9 @@ def station_ingest_run(spark: SparkSession, root: str) -> DataFrame:
     that name no station get both flags false.
     """
     use_utc(spark)
-    dim_final, _, _, appended, _ = _run(spark, root, root)
-    dim_final = materialize(spark, dim_final)
-    appended = materialize(spark, appended)
-    runs = (src.station_payloads(spark, root).select("run_at")
-            .union(src.observation_payloads(spark, root).select("run_at")).distinct())
-    asked = run_requests(src.load_requests(spark, root), runs)
+    load = decide_load(spark, root, root)
+    dim_final, appended = materialize(spark, load.dim_after), load.appended
+    asked = run_requests(src.load_requests(spark, root), landed_runs(spark, root))
     pairs = materialize(spark, asked.join(dim_final.select("station_id", "station_sk"), "station_id", "left"))
     earliest = pairs.agg(F.min("run_at")).first()[0]
     if earliest is None:
@@ -131,51 +94,32 @@ def station_ingest_run(spark: SparkSession, root: str) -> DataFrame:
                     "max_wind_speed_change"))
 
 
-def create_store(spark: SparkSession, source_root: str, store_root: str) -> None:
-    """Create the store's tables from existing ones: the dimension, and the facts
-    partitioned by UTC date and clustered by station and time."""
-    use_utc(spark)
-    fact = src.fact_observation(spark, source_root).withColumn("obs_date", tf.utc_date(TS))
-    (fact.repartitionByRange("obs_date", "station_sk", TS)
-     .sortWithinPartitions("obs_date", "station_sk", TS)
-     .write.mode("errorifexists").partitionBy("obs_date").parquet(f"{store_root}/fact_observation"))
-    write_next(src.dim_station(spark, source_root), f"{store_root}/dim_station")
+class RequestsFailed(RuntimeError):
+    """Some requests of a run loaded nothing because they failed; all others are loaded."""
 
 
-def run_ingest(spark: SparkSession, landing_root: str, store_root: str,
-               as_of=defaults.AS_OF) -> dict:
-    """Apply the landed runs to the store and write quarantine and insight tables.
+def run_ingest(spark: SparkSession, landing_root: str, store_root: str, as_of=defaults.AS_OF,
+               raise_failed: bool = False) -> dict:
+    """Load the landed runs that the store lacks, and report both insights of every requested id.
 
-    Needs ``spark.checkpoint.dir``: the new dimension is checkpointed there
-    before it replaces the old one. Returns counts of what was written.
+    Returns counts of what was written. With ``raise_failed`` the run ends in
+    an error when any request failed, after everything else has been loaded.
     """
     use_utc(spark)
-    checkpoint_root(spark)
-    dim_final, _, decisions, appended, rejected_docs = _run(spark, landing_root, store_root)
-
-    # Decide every batch before any write; later steps reuse these rows.
-    decisions = decisions.checkpoint(eager=True)
-    appended = appended.checkpoint(eager=True)
-    dim_final = dim_final.checkpoint(eager=True)
-
-    quarantine = f"{store_root}/quarantine"
-    rejected_docs.write.mode("append").parquet(f"{quarantine}/stations")
-    (decisions.where(~F.col("accepted")).select("station_sk", "run_at", "window_start", "reason")
-     .write.mode("append").parquet(f"{quarantine}/observation_batches"))
-
-    (appended.select(*FACT_COLUMNS).withColumn("obs_date", tf.utc_date(TS))
-     .repartitionByRange("obs_date", "station_sk", TS)
-     .sortWithinPartitions("obs_date", "station_sk", TS)
-     .write.mode("append").partitionBy("obs_date").parquet(f"{store_root}/fact_observation"))
-    # A new version, which counts once it is complete: keys and cursors are never missing.
-    write_next(dim_final, f"{store_root}/dim_station")
-
-    report = ops.insight_report(src.load_requests(spark, landing_root),
-                                src.dim_station(spark, store_root),
-                                src.fact_observation(spark, store_root), as_of)
-    write_next(report, f"{store_root}/insight_report")
-    return {"appended": appended.count(), "batches": decisions.count(),
-            "rejected_batches": decisions.where(~F.col("accepted")).count()}
+
+    def report(load, change) -> None:
+        facts = src.fact_observation(spark, store_root).unionByName(load.appended.select(*FACT_COLUMNS))
+        change.replace("insight_report", ops.insight_report(src.load_requests(spark, landing_root), load.dim_after, facts, as_of))
+        change.append("request_outcomes", outcomes(spark, landing_root, load))
+
+    load = load_landed_runs(spark, landing_root, store_root, also=report)
+    if load is None:
+        return {"appended": 0, "batches": 0, "rejected_batches": 0, "failed_requests": 0}
+    failed = outcomes(spark, landing_root, load).where("failed").count()
+    if failed and raise_failed:
+        raise RequestsFailed(f"{failed} requests failed; see request_outcomes in {store_root}")
+    return {"appended": load.appended.count(), "batches": load.decisions.count(),
+            "rejected_batches": load.decisions.where(~F.col("accepted")).count(), "failed_requests": failed}
 
 
 def create_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -46,7 +46,7 @@ def fetch_one(transport, request: dict, sleep=time.sleep, max_attempts: int = 3,
     for attempt in range(1, max_attempts + 1):
         try:
             status, body = transport(request, timeout)
-            if 200 <= status < 300:
+            if status < 400:
                 return status, body, attempt, None
             error = f"HTTP {status}"
         except Exception as exc:  # any transport failure is retried, then reported as a row

@@ -1,7 +1,7 @@
 """Declared-schema access to the stored and landed tables.
 
 A table lives below a root folder either as ``<root>/<name>.parquet`` (one file
-or folder) or as ``<root>/<name>/``, which may hold versions. Reads always pass the declared schema so
+or folder) or as ``<root>/<name>/``, which may hold versions; or ``root`` is a store. Reads always pass the declared schema so
 types never depend on inference, and filters and projections applied later
 reach the Parquet scan.
 """
@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
+from .store import has_table, read_stored
 from .versions import latest_path, path_exists
 
 
@@ -26,6 +27,8 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a stored or landed table with its declared schema."""
+    if has_table(spark, root, name):
+        return read_stored(spark, root, name, schemas.TABLES[name])
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 

@@ -128,8 +128,8 @@ def load_stations(root: str) -> dict:
     return table
 
 
-def load_observations(root: str) -> set:
-    """Fact rows (sk, instant, t, w, h) appended by running every landed run in order."""
+def observation_batches(root: str) -> list:
+    """(run_at, sk, accepted, appended fact rows) of every batch, runs in order."""
     import decimal as d
     stations = load_stations(root)
     sk_of = {sid: v[0] for sid, v in stations.items()}
@@ -152,7 +152,7 @@ def load_observations(root: str) -> set:
         sk = sk_of[min(ids)]
         run_at = row.run_at.tz_convert("UTC").tz_localize(None)
         batches.setdefault((sk, run_at), []).append(row)
-    appended = set()
+    out = []
     week = dt.timedelta(days=7)
     for (sk, run_at), rows in sorted(batches.items(), key=lambda kv: kv[0][1]):
         c = cursor.get(sk)
@@ -202,6 +202,35 @@ def load_observations(root: str) -> set:
             reasons.append(7)
         ok = not reasons
         if ok and got:
-            appended.update(got)
             cursor[sk] = max(g[1] for g in got)
-    return appended
+        out.append((run_at, sk, ok, got if ok else set()))
+    return out
+
+
+def load_observations(root: str) -> set:
+    """Fact rows (sk, instant, t, w, h) appended by running every landed run in order."""
+    return {row for *_, rows in observation_batches(root) for row in rows}
+
+
+def ledger(root: str) -> dict:
+    """run_at -> stations added and changed, batches loaded and rejected, readings appended."""
+    tables = [distinct(f"{root}/{name}_payloads.parquet") for name in ("station", "observation")]
+    runs = sorted({t.tz_convert("UTC").tz_localize(None) for table in tables for t in table.run_at})
+    dim = pd.read_parquet(f"{root}/dim_station.parquet").astype(object)
+    dim = dim.where(dim.notna(), None)
+    known = {r.station_id: (r.station_name, r.station_timezone, r.latitude, r.longitude) for r in dim.itertuples(index=False)}
+    said = {}
+    for _, _, run_at, sid, values in accepted_station_docs(f"{root}/station_payloads.parquet"):
+        said.setdefault((run_at.tz_convert("UTC").tz_localize(None), sid), set()).add(values)
+    out = {run: [0] * 5 for run in runs}
+    for (run, sid), values in sorted(said.items(), key=lambda item: item[0]):
+        if len(values) == 1:
+            value, = values
+            out[run][0] += sid not in known
+            out[run][1] += sid in known and known[sid] != value
+            known[sid] = value
+    for run, _, ok, rows in observation_batches(root):
+        out[run][2] += bool(rows)
+        out[run][3] += not ok
+        out[run][4] += len(rows)
+    return {run: tuple(counts) for run, counts in out.items()}

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 import landing_rules as R
 import tables
-from skywarden.sources.versions import write_next
 from skywarden.plans import ingest, pipeline
 from skywarden.sources import tables as src
+from skywarden.sources.store import Change, read_stored
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.001"])
@@ -142,13 +142,14 @@ def test_five_run_sequence(spark, tmp_path):
     out = pipeline.run_ingest(spark, str(tmp_path / "r4"), store)
     dim, facts = state()
     assert dim[0].station_name == "Beta" and len(facts) == 3 and out["rejected_batches"] == 1
-    quarantined = spark.read.parquet(f"{store}/quarantine/observation_batches").collect()
+    quarantined = read_stored(spark, store, "rejected_batches").collect()
     assert [r.reason for r in quarantined] == ["bad_timestamp"]
 
     # A stop after the append left the cursor behind; the next run repairs it.
-    stale = src.dim_station(spark, store).withColumn(
-        "last_observation_at", F.lit(tables.ts("2024-01-23 11:00:00"))).checkpoint(eager=True)
-    write_next(stale, f"{store}/dim_station")
+    change = Change(spark, store)
+    change.replace("dim_station", src.dim_station(spark, store).withColumn(
+        "last_observation_at", F.lit(tables.ts("2024-01-23 11:00:00"))))
+    change.commit()
     good = [("2024-01-23T12:00:00Z", 6.0)]
     land(spark, str(tmp_path / "r5"), 5, "2024-01-24 16:00:00", station_body("Beta"), obs_body(good))
     pipeline.run_ingest(spark, str(tmp_path / "r5"), store)
