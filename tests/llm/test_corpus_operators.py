@@ -222,9 +222,9 @@ def test_article_text(spark):
     # A made-up page with everything around the article that a reader skips.
     page = ('<html><head><title>t</title><script>"</p>"</script></head><body class="has-sidebar"><header>Site</header>'
             '<nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies</div><div id="wrap"><article>'
-            '<h1>Head &amp; %d</h1><p>First  <b>bold</b>\n text %d<p>Second &lt;3<form><input>Mail</form></article>'
+            '<h1>Head &amp; %d</h1><p>First  <b>bold</b>\n text %d<p>Second &lt;%d<form><input>Mail</form></article>'
             '<div class="comments"><p>Nice!</p></div></div><aside>More</aside><footer>&copy;</footer>')
-    pages = [(i, "http://a.example/x", page % (i, i)) for i in range(12)] + [(12, None, None), (13, "http://b/", ""), (14, "x://c", "<p>Only &eacute;")]
+    pages = [(i, "http://a.example/x", page % (i, i, i)) for i in range(12)] + [(12, None, None), (13, "http://b/", ""), (14, "x://c", "<p>Only &eacute;")]
     got = {r.page_id: r.text for r in page_template.extract_articles(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got[3] == "Head & 3\nFirst bold text 3\nSecond <3"
     assert (got[12], got[13], got[14]) == ("", "", "Only é")
