@@ -68,7 +68,7 @@ def batch_summaries(landings: DataFrame, features: DataFrame) -> DataFrame:
 
 
 _DECISION = ("struct<run_at:timestamp,window_start:timestamp,reason:string,"
-             "cursor_after:timestamp>")
+             "cursor_before:timestamp,cursor_after:timestamp>")
 
 _FOLD = f"""
 aggregate(
@@ -82,6 +82,7 @@ aggregate(
       'run_at', r.run_at,
       'window_start', {{ws}},
       'reason', {{reason}},
+      'cursor_before', acc.cursor,
       'cursor_after',
       case when {{accepted}} and r.max_ts >= {{ws}} then r.max_ts else acc.cursor end)))),
   acc -> acc.out)
@@ -103,7 +104,7 @@ def run_decisions(summaries: DataFrame, cursors: DataFrame) -> DataFrame:
 
     ``cursors`` has ``station_sk, cursor0`` (the repaired starting cursor).
     Returns per (station_sk, run_at): ``window_start``, ``reason`` (NULL when
-    accepted), ``accepted`` and ``cursor_after``.
+    accepted), ``accepted``, ``cursor_before`` and ``cursor_after``.
     """
     runs = (summaries.groupBy("station_sk")
             .agg(F.array_sort(F.collect_list(F.struct(
@@ -111,7 +112,7 @@ def run_decisions(summaries: DataFrame, cursors: DataFrame) -> DataFrame:
     folded = (runs.join(cursors, "station_sk", "left")
               .select("station_sk", F.explode(F.expr(_fold_expression())).alias("d")))
     return folded.select("station_sk", "d.run_at", "d.window_start", "d.reason",
-                         F.col("d.reason").isNull().alias("accepted"), "d.cursor_after")
+                         F.col("d.reason").isNull().alias("accepted"), "d.cursor_before", "d.cursor_after")
 
 
 def appended_rows(features: DataFrame, decisions: DataFrame) -> DataFrame:
