@@ -84,8 +84,9 @@ def mixed_documents(docs: DataFrame, **how) -> DataFrame:
     keyed = {"_id": F.coalesce("doc_id", F.lit(0)), "_source": F.coalesce("source", F.lit(""))}
     taken = (mix_sources(docs, **how).withColumnsRenamed({"draw": "_draw"}).withColumns(keyed)
              .groupBy(*key).agg(F.max("copies").alias("_copies")).where("_copies > 0"))
-    rows = docs.withColumns({**keyed, "_draw": draw_of(how.get("seed", SEED))}).join(taken, key)
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    own = [value.alias(name) for name, value in {**keyed, "_draw": draw_of(how.get("seed", SEED))}.items()]
+    rows = docs.select(*own, F.struct("*").alias("_kept")).join(taken, key)
+    return rows.select("_kept", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_kept.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

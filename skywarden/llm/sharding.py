@@ -30,6 +30,10 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     sized = docs.select("doc_id", (F.octet_length(text) + ROW_OVERHEAD).cast("long").alias("size"),
                         F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash"),
                         F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("_row"))
+    return _cut(sized, shards)
+
+
+def _cut(sized: DataFrame, shards: int) -> DataFrame:
     placed = with_running_totals(sized, ["text_hash", "doc_id"], {"bytes_before": "size", "rows_before": F.lit(1)})
     total = placed.agg(F.max(F.col("bytes_before") + F.col("size"))).first()[0] or 1
     cut = placed.withColumn("shard", F.expr(f"cast((bytes_before * {shards}D) / {total}D as int)"))
@@ -42,14 +46,24 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
 def sharded_documents(docs: DataFrame, shards: int) -> DataFrame:
     """``docs`` with the ``shard`` and ``slot`` of every row.
 
-    Rows equal in id and text get one place each; their other columns are
-    taken from one of them. Texts are shuffled once.
+    Rows equal in id and text get one place each, far from each other, so that
+    repeats of a document don't follow one another in training; their other
+    columns are taken from one of them. Texts are shuffled once. Columns
+    already called ``shard`` or ``slot`` are replaced.
     """
-    key = [F.coalesce("doc_id", F.lit(0)).alias("_id"), F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("_row")]
-    places = assign_shards(docs, shards)
-    texts = docs.select("*", *key).dropDuplicates(["_id", "_row"])
-    return (texts.join(places.select(F.coalesce("doc_id", F.lit(0)).alias("_id"), "_row", "shard", "slot"), ["_id", "_row"])
-            .select(*docs.columns, "shard", "slot"))
+    text = F.coalesce("text", F.lit(""))
+    keys = [F.coalesce("doc_id", F.lit(0)).alias("_id"), F.xxhash64("doc_id", text).alias("_row")]
+    bytes_of = text.cast("binary")
+    counted = docs.select(*keys, (F.octet_length(bytes_of) + ROW_OVERHEAD).cast("long").alias("size"), F.xxhash64(bytes_of).alias("_hash"))
+    counted = counted.groupBy("_id", "_row", "size", "_hash").agg(F.count("*").alias("_n"))
+    turn = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))).alias("_turn")
+    sized = counted.select("*", turn).select(
+        F.col("_id").alias("doc_id"), "size", F.lit(0).alias("text_crc32"), "_row",
+        F.when(F.col("_turn") == 1, F.col("_hash")).otherwise(F.xxhash64("_hash", "_turn")).alias("text_hash"))
+    places = _cut(sized, shards).select(F.col("doc_id").alias("_id"), "_row", "shard", "slot")
+    texts = docs.select(*keys, F.struct("*").alias("_kept")).dropDuplicates(["_id", "_row"])
+    return (texts.join(places, ["_id", "_row"])
+            .select(*(F.col("_kept")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")), "shard", "slot"))
 
 
 def document_shards(spark: SparkSession, root: str, shards: int = 40) -> DataFrame:
