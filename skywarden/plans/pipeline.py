@@ -8,6 +8,8 @@ rejected, the ledger and the insight report appear together or not at all.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import defaults
@@ -17,6 +19,7 @@ from ..operators import insights as ops
 from ..operators import series
 from ..session import materialize, use_utc
 from ..sources import tables as src
+from ..sources.store import has_table, read_stored
 from .store_loads import FACT_COLUMNS, TS, create_store, decide_load, landed_runs, load_landed_runs, outcomes
 
 
@@ -107,15 +110,23 @@ def run_ingest(spark: SparkSession, landing_root: str, store_root: str, as_of=de
     """
     use_utc(spark)
 
+    before = read_stored(spark, store_root, "request_outcomes") if has_table(spark, store_root, "request_outcomes") else None
+    reported = []
+
     def report(load, change) -> None:
         facts = src.fact_observation(spark, store_root).unionByName(load.appended.select(*FACT_COLUMNS))
         change.replace("insight_report", ops.insight_report(src.load_requests(spark, landing_root), load.dim_after, facts, as_of))
-        change.append("request_outcomes", outcomes(spark, landing_root, load))
+        now = outcomes(spark, landing_root, load)
+        if before is not None:  # a blank id stays one, and is reported once
+            now = now.join(before.where("outcome = 'blank_id'"), "request_id", "left_anti")
+        reported.append(materialize(spark, now, "outcomes"))
+        kept = [] if before is None else [before.join(reported[0], "request_id", "left_anti")]
+        change.replace("request_outcomes", reduce(DataFrame.unionByName, kept, reported[0]))
 
     load = load_landed_runs(spark, landing_root, store_root, also=report)
     if load is None:
         return {"appended": 0, "batches": 0, "rejected_batches": 0, "failed_requests": 0}
-    failed = outcomes(spark, landing_root, load).where("failed").count()
+    failed = reported[0].where("failed").count()
     if failed and raise_failed:
         raise RequestsFailed(f"{failed} requests failed; see request_outcomes in {store_root}")
     return {"appended": load.appended.count(), "batches": load.decisions.count(),

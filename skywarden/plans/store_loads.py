@@ -229,9 +229,12 @@ def outcomes(spark: SparkSession, landing_root: str, load: LandedLoad) -> DataFr
     ``station_rejected``, ``observations_not_landed``, ``observations_rejected``,
     ``nothing_new`` or ``loaded``; all but the last two are failures. Requests of
     one station in one run share a batch and each show all of its readings.
+    Requests that landed in runs outside of ``load`` are left out.
     """
     from ..functions.text import strip_space
     requests = src.load_requests(spark, landing_root).select("request_id", strip_space("station_id").alias("station_id"))
+    elsewhere = src.station_payloads(spark, landing_root).select("request_id").distinct().join(load.checked, "request_id", "left_anti")
+    requests = requests.join(elsewhere, "request_id", "left_anti")
     rows = ingest.accepted_station_rows(load.checked)
     agreed, _ = ingest.station_run_values(rows)
     accepted = (rows.join(agreed.select("station_id", "run_at"), ["station_id", "run_at"], "left_semi").groupBy("request_id")

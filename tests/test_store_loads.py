@@ -97,6 +97,23 @@ def test_a_stop_loses_and_repeats_nothing(spark, scratch, monkeypatch, writes):
     assert outcome == {1: "loaded", 2: "loaded", 3: "not_landed"}
 
 
+def test_a_later_run_reports_its_own_requests(spark, scratch):
+    both, first, store = f"{scratch}/both", f"{scratch}/first", f"{scratch}/store"
+    land(spark, both)
+    day = tables.ts("2024-01-24 23:00:00")
+    for name in ("station_payloads", "observation_payloads"):
+        src.read_table(spark, both, name).where(F.col("run_at") < F.lit(day)).write.parquet(f"{first}/{name}.parquet")
+    tables.write(spark, first, "load_requests", [(1, day, "ST001", "schedule"), (9, day, "  ", "manual")])
+    sl.create_store(spark, both, store)
+    assert pipeline.run_ingest(spark, first, store)["failed_requests"] == 1
+    src.load_requests(spark, both).unionByName(src.load_requests(spark, first).where("request_id = 9")).write.parquet(f"{scratch}/queue")
+    spark.read.parquet(f"{scratch}/queue").write.mode("overwrite").parquet(f"{both}/load_requests.parquet")
+    out = pipeline.run_ingest(spark, both, store)
+    assert (out["failed_requests"], out["appended"]) == (1, 1)  # request 3 never landed
+    outcome = {r.request_id: r.outcome for r in st.read_stored(spark, store, "request_outcomes").collect()}
+    assert outcome == {1: "loaded", 2: "loaded", 3: "not_landed", 9: "blank_id"}
+
+
 def test_changes_of_a_store(spark, scratch):
     rows = lambda *pairs: spark.createDataFrame(list(pairs), "part string, n int")
     change = st.Change(spark, scratch)
