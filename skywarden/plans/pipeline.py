@@ -17,11 +17,14 @@ from ..functions import numeric as nf
 from ..functions import timefns as tf
 from ..operators import insights as ops
 from ..operators import series
+from ..operators.intervals import join_intervals
 from ..session import materialize, use_utc
 from ..sources import tables as src
 from ..sources.store import has_table, read_stored
 from .store_loads import FACT_COLUMNS, TS, create_store, decide_load, landed_runs, load_landed_runs, outcomes
 
+QUEUE_SECONDS = 600  # a run answers the requests queued this long before it
+
 
 def run_requests(requests: DataFrame, runs: DataFrame) -> DataFrame:
     """``run_at, station_id``: the distinct non-blank ids requested for each run.
@@ -30,10 +33,10 @@ def run_requests(requests: DataFrame, runs: DataFrame) -> DataFrame:
     before the run's instant. ``runs`` has one row per run instant.
     """
     from ..functions.text import strip_space
-    window = F.col("requested_at").between(tf.shift("run_at", seconds=-600), F.col("run_at"))
-    ids = requests.select("requested_at", strip_space("station_id").alias("station_id"))
-    return (ids.join(runs, window)
-            .where(F.col("station_id") != "").select("run_at", "station_id").distinct())
+    windows = runs.select("run_at", tf.shift("run_at", seconds=-QUEUE_SECONDS).alias("_from"))
+    ids = requests.select("requested_at", strip_space("station_id").alias("station_id")).where(F.col("station_id") != "")
+    return (join_intervals(ids, windows, "requested_at", "_from", "run_at", QUEUE_SECONDS * tf.MICROS_PER_SECOND)
+            .select("run_at", "station_id").distinct())
 
 
 def insights_per_run(pairs: DataFrame, facts: DataFrame) -> DataFrame:
@@ -41,12 +44,14 @@ def insights_per_run(pairs: DataFrame, facts: DataFrame) -> DataFrame:
 
     ``facts`` carries ``loaded_at``: NULL for readings stored before the runs,
     else the run that appended them; a run sees only readings loaded by then.
-    Each pair is joined to its station's readings (a busy station is split by
-    adaptive skew handling), then the week and trailing-window rules apply.
+    A reading meets only the runs whose two weeks hold it, however many runs there
+    are, and a busy station is spread over its days; then the week and
+    trailing-window rules apply. No run sees readings later than its own instant.
     """
     visible = F.col("loaded_at").isNull() | (F.col("loaded_at") <= F.col("run_at"))
-    seen = facts.join(pairs, "station_sk").where(visible)
     monday = tf.monday_of("run_at")
+    spans = pairs.select("run_at", "station_sk", tf.shift(monday, days=-7).alias("_from"))
+    seen = join_intervals(facts, spans, TS, "_from", "run_at", tf.MICROS_PER_DAY, ["station_sk"]).where(visible)
     week = (seen.where(F.col(TS).between(tf.shift(monday, days=-7), monday))
             .groupBy("run_at", "station_sk")
             .agg(F.count("temperature").alias("_n"),
