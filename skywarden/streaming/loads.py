@@ -10,15 +10,21 @@ State lives in a folder of tables (the "state root"):
 * ``accepted_stations`` - accepted station documents, one row per landing;
 * ``quarantine/...``    - rejected documents and batches with reasons;
 * ``dim_station``       - the dimension, a new version after each batch;
-* ``decided``           - what each micro-batch of observations does, stored
-  before it is done, so that a batch that runs again does the same;
+* ``landed``            - observation landings as they came, so that a run can
+  wait until it is complete;
+* ``decided``           - what each step of complete runs does, stored before it
+  is done, so that a step that runs again does the same;
+* ``steps``, ``applied`` - the steps that are decided, and those that are done;
 * ``readings``          - distinct landed readings (hourly counts);
 * ``fact_observation``  - stored readings, partitioned by UTC date;
-* ``appended``          - readings appended per batch (observation load).
+* ``appended``          - readings appended per step (observation load).
 """
 
 from __future__ import annotations
 
+import uuid
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions import timefns as tf
@@ -156,42 +162,95 @@ def streaming_hourly_reading_counts(spark: SparkSession, root: str) -> DataFrame
 
 # --- observation load --------------------------------------------------------
 
-def _decide_batch(spark: SparkSession, root: str, state: str, dim: DataFrame, batch: DataFrame, target: str) -> None:
-    """Store a micro-batch's decisions, the rows it appends and its cursors; the cursors come last."""
-    landings = pl.observation_landings(batch).checkpoint(eager=True)
-    features = pl.observation_features(batch).checkpoint(eager=True)
-    # Only the station documents of this micro-batch's requests decide its stations.
+class Step(NamedTuple):
+    """Some complete runs that are loaded together."""
+
+    through: int  # the newest of them, in epoch microseconds
+    folder: str  # what they do
+
+
+def _last_step(spark: SparkSession, path: str) -> Step | None:
+    if not vs.path_exists(spark, path):
+        return None
+    last = spark.read.parquet(path).orderBy(F.desc("through")).first()
+    return last and Step(last["through"], last["folder"])
+
+
+def _mark(spark: SparkSession, step: Step, path: str) -> None:
+    vs.write_once(spark.createDataFrame([step], "through long, folder string"), f"{path}/step={step.through}")
+
+
+def _decide_runs(spark: SparkSession, root: str, state: str, after: int | None, through: int) -> Step:
+    """Store what the landed runs later than ``after`` do, up to the run ``through``; nothing is changed yet."""
+    run = tf.micros("run_at")
+    landed = spark.read.parquet(f"{state}/landed").drop("batch_id").where(run <= through)
+    if after is not None:
+        landed = landed.where(run > after)
+    landings, features = pl.decoded_observations(spark, landed)
+    # Only the station documents of these runs' requests decide their stations.
     requests = landings.select("request_id").distinct()
     station_docs = src.station_payloads(spark, root).join(requests, "request_id", "left_semi")
     checked = pl.validated_stations(station_docs).checkpoint(eager=True)
-    decisions, appended, final = ingest.observation_load(
-        dim, ingest.fact_reader(spark, state), landings, features, checked)
-    for name, table in (("batches", decisions), ("rows", appended), ("cursors", final)):
-        vs.write_once(table, f"{target}/{name}")
+    tables = ingest.observation_load(vs.read_latest(spark, f"{state}/dim_station"), ingest.fact_reader(spark, state),
+                                     landings, features, checked)
+    # A fresh folder, so that nothing of a stopped attempt mixes in; its mark comes last.
+    step = Step(through, f"{state}/decided/{uuid.uuid4().hex}")
+    for name, table in zip(("batches", "rows", "cursors"), tables):
+        table.write.parquet(f"{step.folder}/{name}")
+    _mark(spark, step, f"{state}/steps")
+    return step
+
+
+def _apply(spark: SparkSession, state: str, step: Step) -> None:
+    """Do what a step decided. Doing it again after a stop repeats nothing and loses nothing."""
+    decisions, rows, cursors = (spark.read.parquet(f"{step.folder}/{name}") for name in ("batches", "rows", "cursors"))
+    vs.write_once(decisions.where(~F.col("accepted")), f"{state}/quarantine/observation_batches/step={step.through}")
+    vs.write_once(rows, f"{state}/appended/step={step.through}")
+    _add_readings(rows.select("station_sk", TS, "temperature", "wind_speed", "humidity"), state)
+    vs.write_next(mg.update_cursors(vs.read_latest(spark, f"{state}/dim_station"), cursors), f"{state}/dim_station")
+    _mark(spark, step, f"{state}/applied")
+
+
+def load_complete_runs(spark: SparkSession, root: str, state: str, last_too: bool = False) -> None:
+    """Load the landed runs that are complete, each as a whole.
+
+    A run is complete once a later one has landed anything; ``last_too`` says that
+    the newest is complete as well. A step that was stopped is ended first.
+    """
+    last = _last_step(spark, f"{state}/steps")
+    if last != _last_step(spark, f"{state}/applied"):
+        _apply(spark, state, last)
+    if not vs.path_exists(spark, f"{state}/landed"):
+        return
+    runs = spark.read.parquet(f"{state}/landed").select(tf.micros("run_at").alias("run"))
+    newest = runs.agg(F.max("run")).first()[0]
+    if newest is None:
+        return
+    through = newest if last_too else runs.where(F.col("run") < newest).agg(F.max("run")).first()[0]
+    loaded = last and last.through
+    if through is not None and (loaded is None or through > loaded):
+        _apply(spark, state, _decide_runs(spark, root, state, loaded, through))
 
 
 def observation_stream_handler(spark: SparkSession, root: str, state: str):
-    """``foreachBatch`` function running the incremental load on each micro-batch."""
+    """``foreachBatch`` function that keeps what landed and loads every run that is complete."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decided = f"{state}/decided/{batch_id}"
-        dim = vs.read_latest(spark, f"{state}/dim_station")
-        if not vs.is_complete(spark, f"{decided}/cursors"):
-            _decide_batch(spark, root, state, dim, batch, decided)
-        # From here on everything follows from what was decided, so a batch that
-        # runs again after a stop repeats nothing and loses nothing.
-        decisions, rows, cursors = (spark.read.parquet(f"{decided}/{name}").distinct() for name in ("batches", "rows", "cursors"))
-        _write_batch(decisions.where(~F.col("accepted")), f"{state}/quarantine/observation_batches", batch_id)
-        _write_batch(rows, f"{state}/appended", batch_id)
-        rows = rows.select("station_sk", TS, "temperature", "wind_speed", "humidity")
-        _add_readings(rows, state)
-        vs.write_next(mg.update_cursors(dim, cursors), f"{state}/dim_station")
+        _write_batch(batch, f"{state}/landed", batch_id)
+        load_complete_runs(spark, root, state)
     return handle
 
 
 def stream_observation_load(spark: SparkSession, root: str, state: str,
-                            max_files: int | None = None) -> DataFrame:
+                            max_files: int | None = None, last_run_complete: bool = True) -> DataFrame:
     """Incrementally load ``observation_payloads`` read as a stream into the store in ``state``.
 
+    Files may split a run in any way, as a run is judged as a whole: its batches
+    wait in ``state`` until a landing of a later run arrives. Runs have to land one
+    after the other; landings of a run that is already loaded change nothing (see
+    ``plans.backfill`` for those). The newest run is loaded when the available
+    files are read, unless ``last_run_complete`` is false because more of it will
+    follow.
+
     On the first start the store is created from ``root`` with the station
     load applied. Returns every row appended so far.
     """
@@ -204,6 +263,8 @@ def stream_observation_load(spark: SparkSession, root: str, state: str,
     stream = src.stream_table(spark, root, "observation_payloads", max_files)
     _run_stream(stream, observation_stream_handler(spark, root, state),
                 f"{state}/_checkpoints/observations")
+    if last_run_complete:
+        load_complete_runs(spark, root, state, last_too=True)
     if not vs.path_exists(spark, f"{state}/appended"):
         return spark.createDataFrame([], "station_sk bigint, observation_timestamp timestamp, "
                                          "temperature decimal(5,2), wind_speed decimal(5,2), "

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window, functions as F
 
 from skywarden.plans import ingest
 from skywarden.sources import tables as src
@@ -61,9 +62,40 @@ def test_hourly_counts_count_each_reading_once(spark, data_dir, scratch):
     assert {(r.requested_id, r.hour_start): r.n_readings for r in got.collect()} == dict(want)
 
 
-@pytest.mark.parametrize("parts", [1, 3])
-def test_observation_stream_appends_what_the_batch_load_appends(spark, data_dir, scratch, parts):
+def land_in_turn(spark, data_dir, folder, parts, wanted):
+    """Land the observation responses in files one after the other, which split every run."""
+    landed = src.read_table(spark, f"{data_dir}/odd", "observation_payloads")
+    place = Window.orderBy("run_at", "fetch_id")
+    # A repeated landing may come with a later file than the first one.
+    parted = landed.withColumn("_part", F.floor((F.row_number().over(place) - 1) * parts / landed.count()))
+    for part in wanted:
+        parted.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(f"{folder}/observation_payloads")
+
+
+def other_tables(spark, data_dir, folder):
+    for name in ["dim_station", "fact_observation", "station_payloads", "load_requests"]:
+        src.read_table(spark, f"{data_dir}/odd", name).write.parquet(f"{folder}/{name}")
+
+
+def test_observation_stream_appends_what_the_batch_load_appends(spark, data_dir, scratch):
+    """One file at a time, with a stop in the middle of a run and another between deciding and doing."""
+    root, state = f"{scratch}/landing", f"{scratch}/state"
     want = rows(ingest.load_observations(spark, f"{data_dir}/odd"))
-    landing = split_landing(spark, data_dir, scratch, "observation_payloads", parts)
-    got = loads.stream_observation_load(spark, landing, f"{scratch}/state", max_files=None)
+    other_tables(spark, data_dir, root)
+    land_in_turn(spark, data_dir, root, 5, [0, 1])
+    loads.stream_observation_load(spark, root, state, max_files=1, last_run_complete=False)
+    land_in_turn(spark, data_dir, root, 5, [2, 3, 4])
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(loads.mg, "update_cursors", stop)
+        with pytest.raises(Exception, match="stopped for the test"):
+            loads.stream_observation_load(spark, root, state, max_files=1)
+    got = loads.stream_observation_load(spark, root, state, max_files=1)
     assert rows(got) == want
+    stored = src.fact_observation(spark, state)
+    assert stored.count() == stored.select("station_sk", "observation_timestamp").distinct().count()
+    assert rows(got.join(stored, got.columns[:2], "left_anti")) == []
+    assert rows(loads.stream_observation_load(spark, root, state)) == want
