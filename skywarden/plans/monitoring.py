@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from .. import defaults
 from ..functions import timefns as tf
 from ..operators import insights as ops
-from ..operators import medians, nearby, series
+from ..operators import medians, nearby, series, spells
 from ..session import materialize, use_utc
 from ..sources import tables as src
 from . import ingest
@@ -78,3 +78,14 @@ def cursor_lag_history(spark: SparkSession, root: str) -> DataFrame:
     return joined.join(dim.select("station_sk", "station_id"), "station_sk").select(
         "station_id", "run_at", "cursor_before", "cursor_after", "latest_landed",
         F.when(behind.isNotNull(), F.greatest(behind, F.lit(0))).alias("lag_seconds"))
+
+
+def sensor_fault_spells(spark: SparkSession, root: str, min_hours: float = 24) -> DataFrame:
+    """Long spells in which a measurement is missing or frozen while its station goes on reporting.
+
+    One row per spell of at least three readings over ``min_hours`` or more; gaps
+    in time don't end a spell. A sensor that never reported has one spell over
+    the station's whole history.
+    """
+    use_utc(spark)
+    return spells.constant_spells(src.fact_observation(spark, root), "station_sk", TS, ["temperature", "wind_speed", "humidity"], min_hours, 3)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 import tables
@@ -61,3 +63,40 @@ def test_anomaly_flags_an_injected_outlier(spark, tmp_path):
     tables.write(spark, root, "fact_observation", rows)
     flagged = models.temperature_anomaly_model(spark, root).where("is_anomaly").collect()
     assert [r.temperature for r in flagged] == [Decimal("45.00")]
+
+
+@pytest.mark.parametrize("cutoff", ["2024-03-03 00:00:00", "2024-02-20 07:00:00", "2024-02-28 13:00:00"])
+def test_forecast_beats_repeating_yesterday(spark, data_dir, cutoff):
+    root = f"{data_dir}/sf0.01"
+    end = pd.Timestamp(cutoff)
+    rows = models.temperature_forecast(spark, root, cutoff).toPandas()
+    fact = src.fact_observation(spark, root).where("temperature is not null").select("station_sk", TS, "temperature").toPandas()
+    fact["t"] = fact.temperature.astype(float)
+    fact["hour_start"] = fact[TS].dt.floor("h")
+    week = fact[(fact[TS] >= end - pd.Timedelta(days=7)) & (fact[TS] < end)]
+    hours = pd.date_range(end, periods=24, freq="h")
+    assert set(zip(rows.station_sk, rows.hour_start)) == {(sk, h) for sk in set(week.station_sk) for h in hours}
+    assert len(rows) == 24 * week.station_sk.nunique() and np.isfinite(rows.temperature).all()
+    last = week.sort_values(TS).groupby(["station_sk", "hour_start"]).t.last().rename("yesterday").reset_index()
+    last["hour_start"] += pd.Timedelta(days=1)
+    judged = fact.merge(rows[["station_sk", "hour_start", "temperature"]].rename(columns={"temperature": "forecast"})).merge(last)
+
+    def error(column):
+        return (judged.t - judged[column]).abs().groupby(judged.station_sk).mean().mean()
+
+    assert judged.station_sk.nunique() >= 30
+    assert error("forecast") <= 0.9 * error("yesterday")
+
+
+def test_forecast_of_few_readings_and_of_later_ones(spark, scratch):
+    """One reading gives a level day; later readings and stations silent for a week change nothing."""
+    tables.write(spark, scratch, "fact_observation", [
+        (1, tables.ts("2024-03-02 05:00:00"), Decimal("4.00"), None, None),
+        (1, tables.ts("2024-03-03 00:00:00"), Decimal("40.00"), None, None),
+        (2, tables.ts("2024-02-24 23:59:59"), Decimal("9.00"), None, None),
+        (3, tables.ts("2024-03-02 05:00:00"), None, None, None)])
+    got = models.temperature_forecast(spark, scratch).collect()
+    assert {r.station_sk for r in got} == {1} and len(got) == 24
+    assert all(abs(r.temperature - 4) < 1e-9 for r in got)
+    tables.write(spark, scratch, "fact_observation", [])
+    assert models.temperature_forecast(spark, scratch).collect() == []

@@ -8,10 +8,10 @@ import math
 import duckdb
 import pytest
 
-from skywarden.plans import batches, history, ingest, insights, landing, pipeline, reference_sql
+from skywarden.plans import batches, climate, history, ingest, insights, landing, monitoring, pipeline, reference_sql
 
 TABLES = ["dim_station", "fact_observation", "load_requests", "station_payloads", "observation_payloads"]
-MODULES = [insights, history, ingest, landing, batches, pipeline]
+MODULES = [insights, history, ingest, landing, batches, pipeline, monitoring, climate]
 
 
 def job(name):
