@@ -53,6 +53,29 @@ def test_imputation_beats_station_means_on_held_out_readings(spark, data_dir):
     assert float(scored.mae) < 0.5 * float(scored.baseline)
 
 
+def test_long_gaps_take_the_weather_of_near_stations(spark, scratch):
+    """Two regions whose made-up weather runs in opposite ways; one station is silent for four days."""
+    rng = np.random.default_rng(8)
+    weather = {day: float(rng.normal(0, 6)) for day in range(40)}
+    places = {1: (50, 10), 2: (50.1, 10), 3: (50, 10.1), 4: (-30, 100), 5: (-30.1, 100), 6: (-30, 100.1), 7: None}
+    tables.write(spark, scratch, "dim_station", [
+        (sk, f"ST00{sk}", None, None, *(map(lambda x: Decimal(str(x)), at) if at else (None, None)), None) for sk, at in places.items()])
+    start, truth, rows = tables.ts("2024-01-01 00:00:00"), {}, []
+    for sk in places:
+        for hour in range(24 * 40):
+            value = round(10 + weather[hour // 24] * (1 if sk < 4 else -1) + 3 * np.sin(hour * np.pi / 12), 2)
+            hidden = sk in (1, 7) and 20 <= hour // 24 < 24
+            if hidden:
+                truth[sk, (start + dt.timedelta(hours=hour)).replace(tzinfo=None)] = value
+            rows.append((sk, start + dt.timedelta(hours=hour), None if hidden else Decimal(str(value)), None, None))
+    tables.write(spark, scratch, "fact_observation", rows)
+    got = [r for r in models.missing_temperature_imputation(spark, scratch).collect() if (r.station_sk, r[TS]) in truth]
+    near = [abs(float(r.temperature) - truth[1, r[TS]]) for r in got if r.station_sk == 1 and r.method == "neighbours"]
+    alone = [r for r in got if r.station_sk == 7 and r.method == "profile"]
+    assert len(got) == len(truth) and len(near) > 80 and len(alone) == len(near)
+    assert np.mean(near) < 0.5
+
+
 def test_anomaly_flags_an_injected_outlier(spark, tmp_path):
     root = str(tmp_path)
     tables.write(spark, root, "dim_station", [(1, "ST001", "Alpha", "UTC", None, None, None)])
