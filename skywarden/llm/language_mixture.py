@@ -15,6 +15,7 @@ from .tables import corpus_table, fold
 from .trigrams import BUCKETS, trigram_counts
 
 UNKNOWN = "und"
+HASHES = 1 << 60  # texts are drawn by a hash below this
 BLOCK = 32  # documents whose mixtures are estimated together
 
 
@@ -25,16 +26,24 @@ class LanguageModel(NamedTuple):
     chances: np.ndarray
 
 
-def fit_languages(docs: DataFrame, max_rows: int = 20_000) -> LanguageModel:
+def fit_languages(docs: DataFrame, max_rows: int = 5_000, max_languages: int = 200) -> LanguageModel:
     """Trigram frequencies of each value of ``lang``.
 
-    Learns from about ``max_rows`` documents with a ``lang`` and a text, chosen
-    by a hash of their text. Their counts are summed by Spark; the driver gets
-    one row for each language and trigram bucket.
+    Learns each language from about ``max_rows`` documents with a text, chosen by
+    a hash of it, or from all if it has fewer: a rare language is learned as well
+    as a frequent one, whatever the size of the table. Of more than
+    ``max_languages`` values, as a dirty column has, the most frequent ones are
+    learned. The counts are summed by Spark; the driver gets one row for each
+    language and trigram bucket.
     """
     known = docs.where("lang is not null and text is not null").select("lang", "text")
-    keep = min(1.0, max_rows / max(known.count(), 1))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(keep * 1_000_000))
+    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    if not sizes:
+        return LanguageModel([], np.zeros((0, BUCKETS), np.float32))
+    limits = [(row["lang"], int(HASHES * min(1.0, max_rows / row["count"]))) for row in sizes]
+    limits = docs.sparkSession.createDataFrame(limits, "lang string, _limit long")
+    sample = (known.join(F.broadcast(limits), "lang")
+              .where(F.pmod(F.xxhash64("text"), F.lit(HASHES)) < F.col("_limit")).select("lang", "text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
