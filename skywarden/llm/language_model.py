@@ -237,7 +237,8 @@ def fit_language_model(texts: DataFrame) -> Shape:
     def store_pairs(table: pa.Table) -> pa.Table:
         shard, keys, counts = _merged(table)
         _save(f"{folder}/pairs-{shard}.npy", keys)
-        _save(f"{folder}/counts-{shard}.npy", counts.astype(np.uint32))
+        # Few pairs occur over four billion times; only their files take the wider numbers.
+        _save(f"{folder}/counts-{shard}.npy", counts.astype(np.uint32 if counts.max(initial=0) < 1 << 32 else np.uint64))
         first, at = np.unique(keys >> np.uint64(32), return_index=True)
         _save(f"{folder}/firsts-{shard}.npy", first.astype(np.uint32))
         _save(f"{folder}/follow-{shard}.npy", np.stack([np.add.reduceat(kind.astype(np.uint32), at) for kind in (
