@@ -45,17 +45,19 @@ def station_reporting_completeness(spark: SparkSession, root: str) -> DataFrame:
     """
     use_utc(spark)
     facts = src.fact_observation(spark, root).select("station_sk", TS)
-    gaps = materialize(spark, series.with_previous(facts, "station_sk", TS, []).select(
-        "station_sk", (tf.micros(TS) - tf.micros(f"previous_{TS}")).alias("gap")), "gaps")
+    gaps = series.with_previous(facts, "station_sk", TS, []).select(
+        "station_sk", (tf.micros(TS) - tf.micros(f"previous_{TS}")).alias("gap"))
     usual = medians.lower_median(gaps, "station_sk", "gap").select("station_sk", (F.col("median") / 1e6).alias("usual_gap_seconds"))
-    days = materialize(spark, facts.groupBy("station_sk", tf.utc_date(TS).alias("obs_date")).agg(F.count(F.lit(1)).alias("n_readings")), "days")
-    span = days.groupBy("station_sk").agg(F.min("obs_date").alias("first"), F.max("obs_date").alias("last"))
-    whole = (span.where(F.date_diff("last", "first") > 1)
-             .select("station_sk", F.explode(F.sequence(F.date_add("first", 1), F.date_sub("last", 1))).alias("obs_date")))
+    days = facts.groupBy("station_sk", tf.utc_date(TS).alias("_date")).agg(F.count(F.lit(1)).alias("_n"))
+    # Each date stands for the empty ones after it too, up to the station's next date.
+    order = Window.partitionBy("station_sk").orderBy("_date")
+    spans = days.select("*", F.lag("_date").over(order).alias("_before"), F.lead("_date").over(order).alias("_after")).where("_after is not null")
+    whole = (spans.select("*", F.explode(F.sequence("_date", F.date_sub("_after", 1))).alias("obs_date"))
+             .where(F.col("_before").isNotNull() | (F.col("obs_date") > F.col("_date")))
+             .select("station_sk", "obs_date", F.when(F.col("obs_date") == F.col("_date"), F.col("_n")).otherwise(0).cast("long").alias("n_readings")))
     expected = F.lit(86400.0) / F.col("usual_gap_seconds")
-    return (whole.join(days, ["station_sk", "obs_date"], "left").join(usual, "station_sk")
-            .select("station_sk", "obs_date", F.coalesce("n_readings", F.lit(0)).cast("long").alias("n_readings"), "usual_gap_seconds",
-                    expected.alias("n_expected"), (F.coalesce("n_readings", F.lit(0)) / expected).alias("share")))
+    return (whole.join(usual, "station_sk")
+            .select("station_sk", "obs_date", "n_readings", "usual_gap_seconds", expected.alias("n_expected"), (F.col("n_readings") / expected).alias("share")))
 
 
 def cursor_lag_history(spark: SparkSession, root: str) -> DataFrame:

@@ -87,3 +87,11 @@ def test_cursor_lag(spark, data_dir):
         cursors[r.station_id] = r.cursor_after
         if r.lag_seconds is not None:
             assert r.lag_seconds == max(0, (r.latest_landed - r.cursor_after) // dt.timedelta(seconds=1)) and r.latest_landed <= r.run_at
+
+
+def test_medians_never_send_readings_to_the_driver(spark):
+    """Regular gaps take next to no room in files, so their size there doesn't tell that they are few."""
+    rows = spark.range(20_000).selectExpr("id % 4 as key", "3600 + id % 3 as value")
+    found = medians.lower_median(rows, "key", "value")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.key, r.median) for r in found.collect()} == {(key, 3601) for key in range(4)}
