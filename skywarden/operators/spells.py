@@ -17,24 +17,32 @@ def constant_spells(readings: DataFrame, key: str, ts: str, measures: list[str],
 
     Spells are first found within UTC days, so a busy key fills many tasks. Only
     those that touch an end of their day can go on in another; of the rest, the
-    short ones go at once. What remains is a few rows per key and day, which are
-    put together in time order.
+    short ones go at once, at the reading that ends them. What remains is a few
+    rows per key and day, which are put together in time order.
     """
-    long_enough = (F.col("n_readings") >= min_readings) & (
-        tf.micros("ended_at") - tf.micros("started_at") >= int(min_hours * tf.MICROS_PER_HOUR))
+    least = int(min_hours * tf.MICROS_PER_HOUR)
+    long_enough = (F.col("n_readings") >= min_readings) & (tf.micros("ended_at") - tf.micros("started_at") >= least)
     day = Window.partitionBy(key, "_day").orderBy(ts)
-    marked = readings.select(key, ts, *measures, tf.utc_date(ts).alias("_day")).withColumn("_place", F.row_number().over(day))
-    begins = {f"_spell_{m}": (F.col("_place") == 1) | ~F.col(m).eqNullSafe(F.lag(m).over(day)) for m in measures}
-    marked = marked.withColumns({"_day_end": F.max(ts).over(Window.partitionBy(key, "_day")), **begins})
-    marked = marked.withColumns({name: F.sum(F.col(name).cast("int")).over(day) for name in begins})
-    numbered = marked.select(key, ts, "_day", "_day_end", F.explode(F.array(*(
-        F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"), F.col(f"_spell_{m}").alias("spell")) for m in measures))).alias("_m"))
-    within = (numbered.groupBy(key, "_day", "_day_end", "_m.measure", "_m.spell", "_m.value")
-              .agg(F.min(ts).alias("started_at"), F.max(ts).alias("ended_at"), F.count(F.lit(1)).alias("n_readings"))
-              .where((F.col("spell") == 1) | (F.col("ended_at") == F.col("_day_end")) | long_enough))
+    marked = readings.select(key, ts, *measures, tf.utc_date(ts).alias("_day")).withColumns({
+        "_place": F.row_number().over(day), "_last": F.lead(ts).over(day).isNull(),
+        **{f"_before_{m}": F.lag(m).over(day) for m in measures}, **{f"_after_{m}": F.lead(m).over(day) for m in measures}})
+    begins = {m: (F.col("_place") == 1) | ~F.col(m).eqNullSafe(F.col(f"_before_{m}")) for m in measures}
+    marked = marked.withColumns({f"_first_{m}": F.last(F.when(begins[m], F.struct(F.col(ts).alias("at"), F.col("_place").alias("place"))), ignorenulls=True)
+                                 .over(day.rowsBetween(Window.unboundedPreceding, 0)) for m in measures})
+
+    def ended(m: str):
+        """The spell that ends with this reading, if one does and it may count."""
+        first = F.col(f"_first_{m}")
+        n = F.col("_place") - first["place"] + 1
+        kept = (first["place"] == 1) | F.col("_last") | ((n >= min_readings) & (tf.micros(ts) - tf.micros(first["at"]) >= least))
+        return F.when((F.col("_last") | ~F.col(m).eqNullSafe(F.col(f"_after_{m}"))) & kept, F.struct(
+            F.lit(m).alias("measure"), F.col(m).alias("value"), (first["place"] == 1).alias("opens"), first["at"].alias("started_at"), n.cast("long").alias("n_readings")))
+
+    within = (marked.select(key, "_day", F.col(ts).alias("ended_at"), F.explode(F.array_compact(F.array(*map(ended, measures)))).alias("_m"))
+              .select(key, "_day", "ended_at", "_m.*"))
 
     order = Window.partitionBy(key, "measure").orderBy("started_at")
-    goes_on = (F.col("spell") == 1) & F.col("value").eqNullSafe(F.lag("value").over(order)) & F.lag("_day").over(order).isNotNull()
+    goes_on = F.col("opens") & F.col("value").eqNullSafe(F.lag("value").over(order)) & F.lag("_day").over(order).isNotNull()
     joined = within.withColumn("_new", (~goes_on).cast("int")).withColumn("_run", F.sum("_new").over(order))
     latest = F.max("ended_at").over(Window.partitionBy(key, "measure"))
     return (joined.withColumn("_latest", latest).groupBy(key, "measure", "_run", "value", "_latest")

@@ -51,3 +51,8 @@ def golden_star(spark, root: str) -> None:
         (7, ts("2024-01-24 11:59:40"), "  ", "manual"),
         (8, ts("2024-01-24 11:59:50"), "st001", "manual"),
     ])
+
+
+def plan(df) -> str:
+    """The optimized plan of ``df``, for tests of how much work a job does."""
+    return df._jdf.queryExecution().optimizedPlan().toString()

@@ -9,6 +9,7 @@ import random
 
 import pytest
 
+import tables
 from skywarden.operators.grid import grid_points_near
 from skywarden.operators.spells import constant_spells
 
@@ -56,3 +57,10 @@ def test_grid_points_equal_measuring_all_of_them(spark, radius):
     df = spark.createDataFrame(places, "i int, latitude double, longitude double")
     got = [(r.i, r.grid_lat, r.grid_lon) for r in grid_points_near(df, radius).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_spells_of_a_day_end_without_grouping_all_readings(spark):
+    """Most readings are a spell of their own, so only what is left of the days is grouped."""
+    df = spark.createDataFrame([(1, START, 1, 2)], "k int, t timestamp, a int, b int")
+    plan = tables.plan(constant_spells(df, "k", "t", ["a", "b"], 24, 3))
+    assert plan.count("Aggregate [") == 1
