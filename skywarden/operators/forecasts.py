@@ -11,7 +11,7 @@ where the outcome is known, and least squares weigh the departures.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions import timefns as tf
 from ..session import materialize
@@ -36,26 +36,36 @@ def _hours(readings: DataFrame, cutoff) -> DataFrame:
 
 
 def _expected(hours: DataFrame, first_day: int, last_day: int) -> DataFrame:
-    """``usual`` and the departures for each hour of the target days, from the week before each.
+    """``usual`` and the departures for each hour of the target days, from the week before each, and ``t``, what came.
 
     Target day 0 is the one after the cutoff. A departure that nothing is known of is 0.
+    All hours of a station are brought together once, before they are repeated for
+    each target day; every step after that stays within the station.
     """
     target = ["station_sk", "target"]
-    ahead = F.sequence(F.greatest(F.col("day") - USUAL_DAYS, F.lit(first_day)), F.least(F.col("day") - 1, F.lit(last_day)))
-    past = (hours.where(F.col("day").between(first_day + 1, last_day + USUAL_DAYS))
-            .select("*", F.explode(ahead).alias("target")))
-    level = past.groupBy(*target).agg(F.avg("t").alias("_level"))
-    weights = F.array(*(F.struct(F.lit(step).alias("step"), F.lit(float(w)).alias("w")) for step, w in HOUR_WEIGHTS.items()))
-    shape = (past.select(*target, "t", "hour", F.explode(weights).alias("_w"))
-             .groupBy(*target, F.pmod(F.col("hour") + F.col("_w.step"), F.lit(24)).alias("hour"))
-             .agg((F.sum(F.col("t") * F.col("_w.w")) / F.sum("_w.w")).alias("_shape")))
-    every_hour = level.select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    usual = every_hour.join(shape, [*target, "hour"], "left").select(*target, "hour", F.coalesce("_shape", "_level").alias("usual"))
-    yesterday = past.where(F.col("day") == F.col("target") + 1).select(*target, "hour", "t")
-    off = usual.join(yesterday, [*target, "hour"], "left").withColumn("_off", F.col("t") - F.col("usual"))
-    days = off.groupBy(*target).agg(F.avg("_off").alias("day_off"), F.avg(F.when(F.col("hour") >= 24 - LATEST_HOURS, F.col("_off"))).alias("latest_off"))
-    return (off.withColumnRenamed("_off", "hour_off").join(days, target)
-            .select(*target, "hour", "usual", *(F.coalesce(c, F.lit(0.0)).alias(c) for c in DEPARTURES)))
+    ahead = F.sequence(F.greatest(F.col("day") - USUAL_DAYS, F.lit(first_day)), F.least(F.col("day"), F.lit(last_day)))
+    known = (hours.where(F.col("day").between(first_day, last_day + USUAL_DAYS)).repartition("station_sk")
+             .select("*", F.explode(ahead).alias("target")))
+    past = F.when(F.col("day") > F.col("target"), F.col("t"))
+    by_hour = known.groupBy(*target, "hour").agg(
+        F.coalesce(F.sum(past), F.lit(0.0)).alias("sum"), F.count(past).alias("n"),
+        F.max(F.when(F.col("day") == F.col("target") + 1, F.col("t"))).alias("yesterday"),
+        F.max(F.when(F.col("day") == F.col("target"), F.col("t"))).alias("t"))
+    days = (by_hour.groupBy(*target).agg(F.sum("sum").alias("_sum"), F.sum("n").alias("_n"), F.map_from_entries(F.collect_list(
+        F.struct("hour", F.struct("sum", "n", "yesterday", "t")))).alias("_hours")).where("_n > 0"))
+
+    def weighted(part: str):
+        return sum(F.coalesce(F.try_element_at("_hours", F.pmod(F.col("hour") - step, F.lit(24)))[part], F.lit(0)) * float(w) for step, w in HOUR_WEIGHTS.items())
+
+    same = F.try_element_at("_hours", F.col("hour"))
+    usual = F.coalesce(weighted("sum") / F.nullif(weighted("n"), F.lit(0.0)), F.col("_sum") / F.col("_n"))
+    off = (days.select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+           .select(*target, "hour", usual.alias("usual"), same["yesterday"].alias("_yesterday"), same["t"].alias("t"))
+           .withColumn("hour_off", F.col("_yesterday") - F.col("usual")))
+    day = Window.partitionBy(*target)
+    off = off.withColumns({"day_off": F.avg("hour_off").over(day),
+                           "latest_off": F.avg(F.when(F.col("hour") >= 24 - LATEST_HOURS, F.col("hour_off"))).over(day)})
+    return off.select(*target, "hour", "usual", "t", *(F.coalesce(c, F.lit(0.0)).alias(c) for c in DEPARTURES))
 
 
 def _carry_over(known: DataFrame) -> list[float]:
@@ -75,8 +85,7 @@ def day_ahead(readings: DataFrame, cutoff) -> DataFrame:
     from ``cutoff`` on have no influence.
     """
     hours = materialize(readings.sparkSession, _hours(readings, cutoff), "hours")
-    outcomes = hours.select("station_sk", F.col("day").alias("target"), "hour", "t")
-    weights = _carry_over(_expected(hours, 1, TRAINING_DAYS).join(outcomes, ["station_sk", "target", "hour"]))
+    weights = _carry_over(_expected(hours, 1, TRAINING_DAYS).where("t is not null"))
     forecast = F.col("usual")
     for name, weight in zip(DEPARTURES, weights):
         forecast = forecast + F.lit(weight) * F.col(name)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import tables
+from skywarden.operators import forecasts
 from skywarden.operators import profiles as pr
 from skywarden.plans import models
 from skywarden.sources import tables as src
@@ -123,3 +124,9 @@ def test_forecast_of_few_readings_and_of_later_ones(spark, scratch):
     assert all(abs(r.temperature - 4) < 1e-9 for r in got)
     tables.write(spark, scratch, "fact_observation", [])
     assert models.temperature_forecast(spark, scratch).collect() == []
+
+
+def test_forecast_brings_a_stations_hours_together_once(spark):
+    hours = spark.createDataFrame([(1, 1, 5, 4.0)], "station_sk long, day int, hour int, t double")
+    plan = tables.plan(forecasts._expected(hours, 1, forecasts.TRAINING_DAYS))
+    assert "Join" not in plan and plan.count("Repartition") == 1
