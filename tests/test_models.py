@@ -130,3 +130,10 @@ def test_forecast_brings_a_stations_hours_together_once(spark):
     hours = spark.createDataFrame([(1, 1, 5, 4.0)], "station_sk long, day int, hour int, t double")
     plan = tables.plan(forecasts._expected(hours, 1, forecasts.TRAINING_DAYS))
     assert "Join" not in plan and plan.count("Repartition") == 1
+
+
+def test_profiles_read_clocks_and_later_readings_once(spark):
+    fact = spark.createDataFrame([], "station_sk long, observation_timestamp timestamp, temperature double")
+    dim = spark.createDataFrame([(1, "UTC")], "station_sk long, station_timezone string")
+    assert tables.plan(pr.with_local_calendar(spark.range(1).selectExpr("id as station_sk", f"now() as {TS}"), dim)).count("from_utc_timestamp") <= 1
+    assert "unboundedfollowing" not in tables.plan(pr.nearest_known(fact)).lower()
