@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 RESULT_FIELDS = "http_status int, body string, attempts int, error string"
+HELD_CHARS = 8_000_000  # a task passes its answers on once their bodies are this long together
 
 
 def http_transport() -> Callable[[dict, float], tuple[int, str]]:
@@ -61,14 +62,22 @@ def _fetch_batches(batches: Iterator[pd.DataFrame], transport_factory, sleep, ma
                    delay, backoff, timeout) -> Iterator[pd.DataFrame]:
     transport = transport_factory()
     for pdf in batches:
-        results = [fetch_one(transport, row, sleep, max_attempts, delay, backoff, timeout)
-                   for row in pdf.to_dict("records")]
-        out = pdf.copy()
-        out["http_status"] = pd.array([r[0] for r in results], dtype="Int32")
-        out["body"] = [r[1] for r in results]
-        out["attempts"] = pd.array([r[2] for r in results], dtype="Int32")
-        out["error"] = [r[3] for r in results]
-        yield out
+        results, held = [], 0
+        for n, row in enumerate(pdf.to_dict("records"), 1):
+            results.append(fetch_one(transport, row, sleep, max_attempts, delay, backoff, timeout))
+            held += len(results[-1][1] or "")
+            if held >= HELD_CHARS or n == len(pdf):
+                yield _answered(pdf.iloc[n - len(results):n], results)
+                results, held = [], 0
+
+
+def _answered(asked: pd.DataFrame, results: list[tuple]) -> pd.DataFrame:
+    out = asked.copy()
+    out["http_status"] = pd.array([r[0] for r in results], dtype="Int32")
+    out["body"] = [r[1] for r in results]
+    out["attempts"] = pd.array([r[2] for r in results], dtype="Int32")
+    out["error"] = [r[3] for r in results]
+    return out
 
 
 def bulk_fetch(requests: DataFrame, partitions: int, transport_factory=http_transport,

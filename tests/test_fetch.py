@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pandas as pd
+
 from skywarden.sources import fetch
 
 
@@ -55,3 +57,11 @@ def test_bulk_fetch_returns_rows_for_every_request(spark):
     assert len(out) == 20
     for r in out:
         assert (r.http_status, r.attempts) == ((200, 1) if r.request_id % 2 else (503, 3))
+
+
+def test_answers_are_passed_on_before_many_are_held():
+    body = "x" * 3_000_000
+    asked = pd.DataFrame({"request_id": range(10), "url": "u"})
+    frames = list(fetch._fetch_batches(iter([asked]), lambda: lambda request, timeout: (200, body), None, 3, 1.0, 2.0, 30.0))
+    assert [len(f) for f in frames] == [3, 3, 3, 1]
+    assert [i for f in frames for i in f.request_id] == list(range(10))
