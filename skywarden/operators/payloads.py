@@ -105,19 +105,19 @@ def station_rows(accepted_docs: DataFrame) -> DataFrame:
 
 # --- observation collections -------------------------------------------------
 
-def observation_bodies(landed: DataFrame) -> DataFrame:
+def observation_bodies(landed: DataFrame, *more: str) -> DataFrame:
     """Landings of the observations endpoint with ``body_ok`` and ``_features``.
 
     Only ``features`` is read, as VARIANT, which keeps the JSON type of every
     value the jobs inspect and lets each feature be judged on its own; the rest
     of each body is syntax-checked and skipped. ``features`` that is no array
     counts as absent. Not deduplicated: callers reduce to small rows first,
-    then deduplicate.
+    then deduplicate. ``more`` names further columns of the landing to keep.
     """
     use_utc(landed.sparkSession)
     parsed, ok = jf.parse_with("body", "features variant")
     return landed.select(
-        *_LANDING_META,
+        *_LANDING_META, *more,
         tf.parse_iso_instant("query_start").alias("query_start_at"),
         tf.parse_iso_instant("query_end").alias("query_end_at"),
         ok.alias("body_ok"),
@@ -141,23 +141,27 @@ _PROPERTIES = (f"struct<timestamp: variant, temperature: {_MEASURE}, windSpeed:
                f"relativeHumidity: {_MEASURE}>")
 
 
-def _measure_columns(props: Column) -> list[Column]:
-    cols = []
-    for name, out in MEASURES:
-        value = props[name]["value"]
-        kind = jf.json_type(value)
-        number = F.coalesce(kind.rlike(jf.NUMBER_TYPES), F.lit(False))
-        raw = F.when(number, F.try_variant_get(value, "$", "double"))
-        cents = nf.round2_binary_cents(raw)
-        missing = value.isNull() | F.coalesce(kind == F.lit("VOID"), F.lit(False))
-        cols += [
-            raw.alias(f"{out}_raw"),
-            missing.alias(f"{out}_missing"),
-            ((~missing) & ~number).alias(f"{out}_bad"),
-            F.coalesce(F.abs(cents) > F.lit(99999.0), F.lit(False)).alias(f"{out}_overflow"),
-            F.when(F.abs(cents) <= F.lit(99999.0), nf.cents_to_decimal(cents, 5)).alias(out),
-        ]
-    return cols
+def _with_measures(rows: DataFrame) -> DataFrame:
+    """Add the columns of each measurement in ``_p``.
+
+    Each step is a projection of its own: within a single one, Spark would work
+    out a value anew at each of the many places that use it.
+    """
+    def each(columns) -> DataFrame:
+        return rows.withColumns({name: value for m in MEASURES for name, value in columns(*m).items()})
+
+    rows = each(lambda name, out: {f"_{out}_value": F.col("_p")[name]["value"]})
+    rows = each(lambda name, out: {f"_{out}_type": jf.json_type(F.col(f"_{out}_value"))})
+    rows = each(lambda name, out: {
+        f"_{out}_number": F.coalesce(F.col(f"_{out}_type").rlike(jf.NUMBER_TYPES), F.lit(False)),
+        f"{out}_missing": F.col(f"_{out}_value").isNull() | F.coalesce(F.col(f"_{out}_type") == F.lit("VOID"), F.lit(False))})
+    rows = each(lambda name, out: {
+        f"{out}_raw": F.when(F.col(f"_{out}_number"), F.try_variant_get(f"_{out}_value", "$", "double")),
+        f"{out}_bad": ~F.col(f"{out}_missing") & ~F.col(f"_{out}_number")})
+    rows = each(lambda name, out: {f"_{out}_cents": nf.round2_binary_cents(F.col(f"{out}_raw"))})
+    return each(lambda name, out: {
+        f"{out}_overflow": F.coalesce(F.abs(f"_{out}_cents") > F.lit(99999.0), F.lit(False)),
+        out: F.when(F.abs(f"_{out}_cents") <= F.lit(99999.0), nf.cents_to_decimal(F.col(f"_{out}_cents"), 5))})
 
 
 def decoded_observations(spark: SparkSession, landed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -187,26 +191,32 @@ def observation_features(landed: DataFrame) -> DataFrame:
 
 def _feature_rows(bodies: DataFrame) -> DataFrame:
     """Distinct feature rows; a body without features gives one row whose ``position`` is NULL."""
+    return typed_features(bodies).distinct()
+
+
+def typed_features(bodies: DataFrame, *more: str) -> DataFrame:
+    """Feature rows as in ``observation_features``, with those of repeated landings and the landing's columns ``more``.
+
+    A body without features gives one row whose ``position`` is NULL.
+    """
+    landing = [*_LANDING_META, *more, "query_start_at", "query_end_at", "body_ok"]
     exploded = bodies.select(
-        *_LANDING_META, "query_start_at", "query_end_at", "body_ok",
+        *landing,
         F.posexplode_outer("_features").alias("position", "_f"))
-    pv = jf.get(F.col("_f"), "$.properties")
-    shaped = exploded.select(
-        *_LANDING_META, "query_start_at", "query_end_at", "body_ok", "position",
-        jf.object_size(pv).alias("_n_keys"),
-        F.try_variant_get(pv, "$", _PROPERTIES).alias("_p"))
-    props = F.col("_p")
-    ts_v = props["timestamp"]
-    text = jf.string_value(ts_v)
-    typed = shaped.select(
-        *_LANDING_META, "query_start_at", "query_end_at", "body_ok",
+    shaped = exploded.withColumn("_p", F.try_variant_get("_f", "$.properties", _PROPERTIES))
+    ts_v = F.col("_p")["timestamp"]
+    # Keys are counted only where no timestamp shows that there are some.
+    n_keys = jf.object_size(jf.get(F.col("_f"), "$.properties"))
+    texts = shaped.select(
+        *landing, "_p",
         F.col("position").cast("int").alias("position"),
-        F.coalesce(F.col("_n_keys") > 0, F.lit(False)).alias("has_properties"),
-        jf.is_string(ts_v).alias("timestamp_is_string"),
-        text.alias("timestamp_text"),
-        tf.parse_iso_instant(text).alias("observation_timestamp"),
-        *_measure_columns(props))
-    return typed.distinct()
+        (ts_v.isNotNull() | F.coalesce(n_keys > 0, F.lit(False))).alias("has_properties"),
+        jf.is_string(ts_v).alias("timestamp_is_string"))
+    texts = texts.withColumn("timestamp_text", F.when(F.col("timestamp_is_string"), F.try_variant_get(ts_v, "$", "string")))
+    return _with_measures(texts.withColumn("observation_timestamp", tf.parse_iso_instant("timestamp_text"))).select(
+        *landing, "position", "has_properties",
+        "timestamp_is_string", "timestamp_text", "observation_timestamp",
+        *(f"{out}{part}" for _, out in MEASURES for part in ("_raw", "_missing", "_bad", "_overflow", "")))
 
 
 def any_bad_value() -> Column:

@@ -47,10 +47,10 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def _add_readings(rows: DataFrame, state: str) -> None:
     """Append the readings the store lacks; only the time span of ``rows`` is compared."""
     spark = rows.sparkSession
-    bounds = rows.agg(F.min(TS).alias("first"), F.max(TS).alias("last")).first()
-    if bounds["first"] is None:
-        return
     if vs.path_exists(spark, f"{state}/fact_observation"):
+        bounds = rows.agg(F.min(TS).alias("first"), F.max(TS).alias("last")).first()
+        if bounds["first"] is None:
+            return
         stored = src.fact_observation(spark, state, tf.instant(bounds["first"]), tf.instant(bounds["last"]))
         rows = rows.join(stored.select("station_sk", TS), ["station_sk", TS], "left_anti")
     (rows.withColumn("obs_date", tf.utc_date(TS)).repartitionByRange("obs_date", "station_sk", TS)

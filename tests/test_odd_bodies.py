@@ -43,6 +43,17 @@ def test_each_feature_is_judged_alone(spark, data_dir, features, n, good):
     assert sorted(r.position for r in found if r.observation_timestamp is not None) == good
 
 
+def test_the_type_of_a_value_is_worked_out_once(spark, data_dir):
+    """For the timestamp and three measurements; a use that works it out again costs more than reading the body."""
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        found = pl.observation_features(src.observation_payloads(spark, f"{data_dir}/sf0.001"))
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.lower().count("schemaofvariant(") == 4
+
+
 def test_keys_are_unique_without_exchange_reuse(spark):
     spark.conf.set("spark.sql.exchange.reuse", "false")
     try:
