@@ -7,7 +7,7 @@ refused batches, and corrected values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions import timefns as tf
 from ..operators import merge as mg
@@ -16,7 +16,7 @@ from ..session import materialize, scratch_path, use_utc
 from ..sources import tables as src
 from ..sources.store import Change
 from . import ingest
-from .store_loads import FACT_COLUMNS, TS, clustered, create_store, daily_temperature
+from .store_loads import FACT_COLUMNS, TS, create_store, daily_temperature
 
 VALUES = ["temperature", "wind_speed", "humidity"]
 KEY = ["station_sk", TS]
@@ -28,28 +28,41 @@ def landed_readings(spark: SparkSession, root: str, dim: DataFrame) -> DataFrame
     A reading belongs to the station whose identifier the service returned for
     its request (the smallest of several); without a station it is left out.
     """
-    observed = src.observation_payloads(spark, root)
-    fetched = observed.select("fetch_id", "fetched_at").distinct()
-    _, features = pl.decoded_observations(spark, observed)
-    valid = features.where((F.col("http_status") == 200) & F.col("has_properties") & F.col(TS).isNotNull()
-                           & ~(pl.any_bad_value() | pl.any_overflow()))
+    # A repeated landing repeats its readings, which changes nothing in the choice below.
+    bodies = pl.observation_bodies(src.observation_payloads(spark, root), "fetched_at")
+    good = (F.col("http_status") == 200) & F.col("has_properties") & ~(pl.any_bad_value() | pl.any_overflow())
+    # Stored with the verdict: a filter before that would decode every value once more.
+    features = materialize(spark, pl.typed_features(bodies, "fetched_at").select(
+        "request_id", "fetch_id", "fetched_at", "position", TS, *VALUES, good.alias("good")), "features")
+    valid = features.where(F.col("position").isNotNull() & F.col("good") & F.col(TS).isNotNull())
     named = (pl.station_documents(src.station_payloads(spark, root))
              .where((F.col("http_status") == 200) & F.col("body_ok") & (F.col("station_identifier") != ""))
              .groupBy("request_id").agg(F.min("station_identifier").alias("station_id"))
              .join(dim.select("station_id", "station_sk"), "station_id").select("request_id", "station_sk"))
     last = F.struct("fetched_at", "fetch_id", -F.col("position"))
-    return (valid.join(fetched, "fetch_id").join(named, "request_id")
+    return (valid.join(named, "request_id")
             .groupBy(*KEY).agg(*(F.max_by(c, last).alias(c) for c in VALUES)))
 
 
-def differing(landed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Landed readings that ``stored`` lacks (``inserted``) or holds with other values (``changed``)."""
-    known = stored.select(*KEY, *(F.col(c).alias(f"_{c}") for c in VALUES), F.lit(True).alias("_stored"))
-    same = F.lit(True)
-    for c in VALUES:
-        same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
-    joined = landed.join(known, KEY, "left").where(F.col("_stored").isNull() | ~same)
-    return joined.select(*KEY, *VALUES, F.when(F.col("_stored").isNull(), "inserted").otherwise("changed").alias("action"))
+def merged_readings(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The readings of both by date, with landed values in place of stored ones.
+
+    ``action`` says what is new: ``inserted`` if ``stored`` lacks the reading,
+    ``changed`` if it holds other values, else NULL. The rows are moved once, to
+    where their date, station and instant lie together.
+    """
+    place = ["obs_date", *KEY]
+    both = (stored.select(*KEY, *VALUES, F.lit(True).alias("_stored"))
+            .unionByName(landed.select(*KEY, *VALUES, F.lit(False).alias("_stored")))
+            .withColumn("obs_date", tf.utc_date(TS)).repartitionByRange(*place))
+    reading, values = Window.partitionBy(*place), F.struct(*VALUES)
+    known = both.withColumns({"_known": F.max("_stored").over(reading),
+                              "_landed": F.max(F.when(~F.col("_stored"), values)).over(reading)})
+    action = (F.when(~F.col("_known"), "inserted")
+              .when(F.col("_landed").isNotNull() & ~F.col("_landed").eqNullSafe(values), "changed"))
+    return (known.where(F.col("_stored") | ~F.col("_known"))
+            .select("obs_date", *KEY, *(F.when(F.col("_landed").isNotNull(), F.col("_landed")[c]).otherwise(F.col(c)).alias(c) for c in VALUES),
+                    action.alias("action")))
 
 
 def merge_landed_readings(spark: SparkSession, landing_root: str, store: str) -> DataFrame:
@@ -67,17 +80,19 @@ def merge_landed_readings(spark: SparkSession, landing_root: str, store: str) ->
     dim = materialize(spark, dim, "dimension")
     landed = materialize(spark, landed_readings(spark, landing_root, dim), "readings")
     span = landed.agg(F.min(TS), F.max(TS)).first()
-    bounds = [tf.instant(at) for at in span] if span[0] else [None, None]
-    stored = src.fact_observation(spark, store, *bounds)  # whole dates
-    changes = materialize(spark, differing(landed, stored), "changes")
+    if span[0]:
+        stored = src.fact_observation(spark, store, *map(tf.instant, span))  # whole dates
+    else:
+        stored = src.fact_observation(spark, store).limit(0)
+    readings = materialize(spark, merged_readings(landed, stored), "merged")
+    changes = readings.where("action is not null")
     labelled = changes.join(dim.select("station_sk", "station_id"), "station_sk").select("station_id", TS, *VALUES, "action")
     if changes.isEmpty():
         return labelled
-    dates = changes.select(tf.utc_date(TS).alias("_date")).distinct()
-    kept = (stored.join(dates, tf.utc_date(TS) == F.col("_date"), "left_semi").join(changes, KEY, "left_anti"))
-    merged = materialize(spark, kept.select(*FACT_COLUMNS).unionByName(changes.select(*FACT_COLUMNS)), "merged")
+    # As few as there are days; their readings lie in order already.
+    merged = readings.join(F.broadcast(changes.select("obs_date").distinct()), "obs_date", "left_semi")
     change = Change(spark, store)
-    change.replace_parts("fact_observation", clustered(merged), by="obs_date")
+    change.replace_parts("fact_observation", merged.select(*FACT_COLUMNS, "obs_date").sortWithinPartitions("obs_date", *KEY), by="obs_date")
     change.replace_parts("daily_temperature", daily_temperature(merged).repartition("obs_date"), by="obs_date")
     change.replace("dim_station", mg.update_cursors(dim, mg.latest_stored(changes).withColumnRenamed("latest", "new_cursor")))
     change.commit()

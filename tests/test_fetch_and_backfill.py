@@ -101,3 +101,15 @@ def test_backfill_equals_a_plain_merge(spark, data_dir, scratch):
     assert backfill.merge_landed_readings(spark, root, store).isEmpty()
     days = st.read_stored(spark, store, "daily_temperature").select(*sl.DAY, *sl.SUMS)
     assert days.exceptAll(sl.daily_temperature(src.fact_observation(spark, store)).select(*days.columns)).isEmpty()
+
+
+def test_a_merge_moves_every_reading_once(spark):
+    at, one, two = tables.ts("2024-01-24 12:00:00"), decimal.Decimal("1.00"), decimal.Decimal("2.00")
+    shape = "station_sk long, observation_timestamp timestamp, temperature decimal(5,2), wind_speed decimal(5,2), humidity decimal(5,2)"
+    stored = spark.createDataFrame([(1, at, one, None, two), (2, at, one, None, None), (3, at, one, one, one)], shape)
+    landed = spark.createDataFrame([(1, at, one, None, two), (2, at, None, None, None), (4, at, None, two, None)], shape)
+    merged = backfill.merged_readings(landed, stored)
+    assert sorted(tuple(r) for r in merged.drop("obs_date", "observation_timestamp").collect()) == [
+        (1, one, None, two, None), (2, None, None, None, "changed"), (3, one, one, one, None), (4, None, two, None, "inserted")]
+    assert merged._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert merged._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange ") == 1
