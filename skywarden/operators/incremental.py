@@ -32,7 +32,8 @@ FIRST_LOAD_DAYS = 7
 
 def packed_values() -> Column:
     """The three stored values as one number, NULLs included, so that equal numbers mean equal values."""
-    parts = [F.coalesce((F.col(name) * 100).cast("long"), F.lit(100_000)) + 100_000 for _, name in pl.MEASURES]
+    cents = [F.col(f"{name}_cents") for _, name in pl.MEASURES]
+    parts = [F.coalesce(F.when(F.abs(c) <= 99_999, c).cast("long"), F.lit(100_000)) + 100_000 for c in cents]
     return (parts[0] * 200_001 + parts[1]) * 200_001 + parts[2]
 
 
@@ -47,11 +48,13 @@ def batch_summaries(landings: DataFrame, features: DataFrame) -> DataFrame:
     fflags = features.groupBy(*BATCH).agg(
         flag(~F.col("has_properties")).alias("_props"),
         flag(F.col(TS).isNull()).alias("_ts"),
-        flag(pl.any_bad_value()).alias("_value"),
+        flag(F.col("bad_value")).alias("_value"),
         F.max(F.when(upto, F.col(TS))).alias("max_ts"),
-        F.max(F.when(upto & pl.any_overflow(), F.col(TS))).alias("max_overflow_ts"))
-    named = (features.where(F.col(TS).isNotNull() & upto).withColumn("_values", packed_values())
-             .groupBy(*BATCH, TS, "fetch_id")
+        F.max(F.when(upto & F.col("overflow"), F.col(TS))).alias("max_overflow_ts"))
+    # Once the rows of an instant lie together, both steps below count them where they are.
+    named = (features.where(F.col(TS).isNotNull() & upto).select(*BATCH, TS, "landing", packed_values().alias("_values"))
+             .repartition(*BATCH, TS)
+             .groupBy(*BATCH, TS, "landing")
              .agg(F.count(F.lit(1)).alias("_n"), F.min("_values").alias("_low"), F.max("_values").alias("_high"))
              .groupBy(*BATCH, TS)
              .agg(F.max("_n").alias("_n"), F.min("_low").alias("_low"), F.max("_high").alias("_high")))
@@ -118,6 +121,7 @@ def run_decisions(summaries: DataFrame, cursors: DataFrame) -> DataFrame:
 def appended_rows(features: DataFrame, decisions: DataFrame) -> DataFrame:
     """Instants of accepted batches inside their window, each once, as fact rows plus ``run_at``."""
     acc = decisions.where(F.col("accepted")).select(*BATCH, "window_start")
-    return (features.join(acc, BATCH)
-            .where(F.col(TS).between(F.col("window_start"), F.col("run_at")))
-            .select("station_sk", TS, "temperature", "wind_speed", "humidity", "run_at").distinct())
+    readings = (features.join(acc, BATCH)
+                .where(F.col(TS).between(F.col("window_start"), F.col("run_at")))
+                .select("station_sk", TS, *(f"{name}_cents" for _, name in pl.MEASURES), "run_at").distinct())
+    return pl.with_stored_values(readings).select("station_sk", TS, "temperature", "wind_speed", "humidity", "run_at")

@@ -252,13 +252,18 @@ def resolved_batches(landings: DataFrame, features: DataFrame, checked: DataFram
     """Observation landings and features keyed by the station their request resolved to.
 
     A landing belongs to the station named by the accepted station document of
-    the same request; landings without one load nothing.
+    the same request; landings without one load nothing. ``landings`` and
+    ``features`` come from ``payloads.decoded_observations``; features take the
+    station, run and status of their landing.
     """
     resolved = (accepted_station_rows(checked)
                 .groupBy("request_id").agg(F.min("station_id").alias("station_id"))
                 .join(dim_after.select("station_id", "station_sk"), "station_id")
                 .select("request_id", "station_sk"))
-    return landings.join(resolved, "request_id"), features.join(resolved, "request_id")
+    # Stored, as its few numbers for each landing are then known to be small enough to send to every task.
+    named = materialize(landings.sparkSession, landings.join(resolved, "request_id").select(
+        "landing", "station_sk", "run_at", "http_status", "body_ok"), "batches")
+    return named, features.join(named.drop("body_ok"), "landing")
 
 
 def starting_cursors(dim_after: DataFrame, read_fact, stations: DataFrame) -> DataFrame:
@@ -297,7 +302,7 @@ def observation_load(dim_after: DataFrame, read_fact, landings: DataFrame,
                      ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Decisions per (station, run), appended fact rows, and the final cursors.
 
-    ``landings`` and ``features`` are parsed observation landings;
+    ``landings`` and ``features`` come from ``payloads.decoded_observations``;
     ``read_fact(since)`` reads stored readings. Cursors start repaired
     (raised to each station's latest stored reading).
     """

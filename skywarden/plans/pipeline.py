@@ -59,8 +59,7 @@ def insights_per_run(pairs: DataFrame, facts: DataFrame) -> DataFrame:
             .select("run_at", "station_sk", F.lit(True).alias("avg_found"),
                     nf.mean_half_away(F.col("_cents"), F.col("_n")).alias("avg_temperature")))
     recent = seen.where((F.col(TS) >= tf.shift("run_at", days=-7)) & F.col("wind_speed").isNotNull())
-    wind = (series.consecutive_changes(recent.select("run_at", "station_sk", TS, "wind_speed"),
-                                       ["run_at", "station_sk"], bucket_micros=tf.MICROS_PER_HOUR)
+    wind = (series.consecutive_changes(recent.select("run_at", "station_sk", TS, "wind_speed"), ["run_at", "station_sk"])
             .groupBy("run_at", "station_sk")
             .agg(F.max("change").cast("decimal(6,2)").alias("max_wind_speed_change"))
             .withColumn("wind_found", F.lit(True)))

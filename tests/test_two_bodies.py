@@ -7,7 +7,10 @@ import json
 import pytest
 
 import tables
+from skywarden.operators import payloads as pl
 from skywarden.plans import ingest
+from skywarden.session import materialize
+from skywarden.sources import tables as src
 
 FIRST = [("2024-01-23T10:00:00Z", 1.004), ("2024-01-23T11:00:00Z", None)]
 
@@ -34,3 +37,16 @@ def test_bodies_of_one_batch(spark, scratch, second, reason, n_rows):
     decisions, appended, _ = ingest.observation_load(*ingest._observation_inputs(spark, scratch))
     assert [r.reason for r in decisions.collect()] == [reason]
     assert appended.count() == n_rows
+
+
+def test_repeated_landings_keep_one_set_of_features(spark, scratch, monkeypatch):
+    plans = []
+    monkeypatch.setattr(pl, "materialize", lambda spark, df, name: plans.append(tables.plan(df)) or materialize(spark, df, name))
+    run = tables.ts("2024-01-24 12:00:00")
+    landing = (11, 1, run, "ST001", "", "", "u", 200, 1, run, body(FIRST))
+    tables.write(spark, scratch, "observation_payloads", [landing, landing, (12, 2, *landing[2:10], "{}")])
+    landings, features = pl.decoded_observations(spark, src.observation_payloads(spark, scratch))
+    assert sorted(r.fetch_id for r in landings.collect()) == [11, 12]
+    kept = features.join(landings, "landing").orderBy("observation_timestamp").collect()
+    assert [(r.fetch_id, r.temperature_cents) for r in kept] == [(11, 100.0), (11, None)]
+    assert "Aggregate" not in plans[0]  # decoded rows are stored where they are, not moved to find copies
